@@ -15,11 +15,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bedledger.plans.feeds import checks
 from bedledger.plans.reports import analytics, dashboard
-from bedledger.sources.tables import Warehouse
+from bedledger.sources import feeds
+from bedledger.sources.tables import Warehouse, read_landed
 
 REPORT_DATE = dt.date(2021, 3, 5)
 TOP_CITIES = 10
+# "Today" for the future-date rules, fixed so that reruns agree.
+TODAY = dt.date(2024, 1, 1)
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -161,3 +165,81 @@ def non_reporting_history(spark: SparkSession, root: str) -> DataFrame:
 def reporting_rate_by_state_week(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return analytics.reporting_rate_by_state_week(w.hospitals, w.beds)
+
+
+# Landed feeds.
+
+
+def _capacity(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.typed_capacity_feed(read_landed(spark, root, "capacity_feed"))
+
+
+def _rating(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.typed_rating_feed(read_landed(spark, root, "rating_feed"))
+
+
+def typed_capacity_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _capacity(spark, root)
+
+
+def typed_rating_feed(spark: SparkSession, root: str) -> DataFrame:
+    return _rating(spark, root)
+
+
+def capacity_line_violations(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    return checks.capacity_line_violations(_capacity(spark, root), today)
+
+
+def rating_line_violations(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    return checks.rating_line_violations(_rating(spark, root), today)
+
+
+def mixed_week_files(spark: SparkSession, root: str) -> DataFrame:
+    return checks.mixed_week_files(_capacity(spark, root))
+
+
+def duplicate_keys_in_file(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_keys_in_file(_capacity(spark, root))
+
+
+def new_facility_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.new_facility_keys(_capacity(spark, root), _wh(spark, root).hospitals)
+
+
+def late_files(spark: SparkSession, root: str) -> DataFrame:
+    return checks.late_files(_capacity(spark, root))
+
+
+def sentinel_counts_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return checks.sentinel_counts_by_file(read_landed(spark, root, "capacity_feed"))
+
+
+def rating_file_dates(spark: SparkSession, root: str, today=TODAY) -> DataFrame:
+    return checks.rating_file_dates(read_landed(spark, root, "rating_feed"), _rating(spark, root), today)
+
+
+def feed_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return checks.feed_name_conflicts(_capacity(spark, root), _rating(spark, root))
+
+
+def hospital_attribute_drift(spark: SparkSession, root: str) -> DataFrame:
+    return checks.hospital_attribute_drift(_capacity(spark, root), _wh(spark, root).hospitals)
+
+
+def export_hospital_points(spark: SparkSession, root: str) -> DataFrame:
+    return checks.export_hospital_points(_wh(spark, root).hospitals)
+
+
+def approx_beds_in_use_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.approx_beds_in_use_quantiles(w.hospitals, w.beds, w.quality)
+
+
+def approx_reporters_by_state_week(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.approx_reporters_by_state_week(w.hospitals, w.beds)
+
+
+def approx_median_utilization_by_state(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.approx_median_utilization_by_state(w.hospitals, w.beds)

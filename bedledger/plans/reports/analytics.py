@@ -286,3 +286,44 @@ def reporting_rate_by_state_week(hospitals: DataFrame, beds: DataFrame) -> DataF
         n.alias("n_reporting"),
         (n.cast("double") / grid.n_hospitals.cast("double")).alias("rate"),
     )
+
+
+# Approximate summaries for very large groups: bounded sketches merged map-side.
+
+APPROX_ACCURACY = 10_000
+APPROX_DISTINCT_RSD = 0.01
+
+
+def approx_beds_in_use_quantiles(hospitals: DataFrame, beds: DataFrame, quality: DataFrame) -> DataFrame:
+    """Approximate quartiles of beds in use per rating for every week, each
+    week using the ratings in force that week."""
+    from bedledger.operators.quantiles import approx_quantiles
+
+    rated = ratings_in_force_by_week(hospitals, beds, quality)
+    q = approx_quantiles(rated, ["collection_week", "quality_rating"], "beds_in_use", [0.25, 0.5, 0.75], APPROX_ACCURACY)
+    return q.select(
+        "collection_week",
+        "quality_rating",
+        "n",
+        F.col("_q")[0].alias("q1"),
+        F.col("_q")[1].alias("median"),
+        F.col("_q")[2].alias("q3"),
+    )
+
+
+def approx_reporters_by_state_week(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """Approximate number of distinct reporting hospitals per state and week."""
+    joined = beds.select("hospital_pk", "collection_week").join(hospitals.select("hospital_pk", "state"), "hospital_pk")
+    return joined.groupBy("collection_week", "state").agg(
+        F.approx_count_distinct("hospital_pk", APPROX_DISTINCT_RSD).cast("double").alias("approx_hospitals")
+    )
+
+
+def approx_median_utilization_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """Approximate median of the row-level share of beds in use per state and week."""
+    from bedledger.operators.quantiles import approx_quantiles
+
+    rows = beds_in_use(with_adult_capacity(beds)).select("hospital_pk", "collection_week", "beds_in_use")
+    joined = rows.join(hospitals.select("hospital_pk", "state"), "hospital_pk")
+    q = approx_quantiles(joined, ["collection_week", "state"], "beds_in_use", [0.5], APPROX_ACCURACY)
+    return q.select("collection_week", "state", "n", F.col("_q")[0].alias("median"))
