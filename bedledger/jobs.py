@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans.feeds import checks
+from bedledger.plans.loads import changesets, replay
 from bedledger.plans.reports import analytics, dashboard
 from bedledger.sources import feeds
 from bedledger.sources.tables import Warehouse, read_landed
@@ -243,3 +244,70 @@ def approx_reporters_by_state_week(spark: SparkSession, root: str) -> DataFrame:
 def approx_median_utilization_by_state(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return analytics.approx_median_utilization_by_state(w.hospitals, w.beds)
+
+
+# Loads: one file, or every landed file in arrival order.
+
+CAPACITY_FILE = "capacity_20210924_b00_resend.csv"
+RATING_FILE = "ratings_202107_b00_reload.csv"
+RATING_HOSPITALS_FILE = "ratings_202110_b00.csv"
+
+
+def _replay_files(spark: SparkSession, root: str, capacity_file=None, rating_file=None, everything=False):
+    w = _wh(spark, root)
+    cap = _capacity(spark, root)
+    rat = _rating(spark, root)
+    if not everything:
+        cap = cap.where(cap.source_file == capacity_file) if capacity_file else cap.where("false")
+        rat = rat.where(rat.source_file == rating_file) if rating_file else rat.where("false")
+    return cap, rat, replay.replay(w, cap, rat, TODAY)
+
+
+def load_capacity_file(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
+    return _replay_files(spark, root, capacity_file=source_file)[2].beds
+
+
+def upsert_hospitals_from_capacity(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
+    return _replay_files(spark, root, capacity_file=source_file)[2].hospitals
+
+
+def upsert_hospitals_from_ratings(spark: SparkSession, root: str, source_file: str = RATING_HOSPITALS_FILE) -> DataFrame:
+    return _replay_files(spark, root, rating_file=source_file)[2].hospitals
+
+
+def load_rating_file(spark: SparkSession, root: str, source_file: str = RATING_FILE) -> DataFrame:
+    return _replay_files(spark, root, rating_file=source_file)[2].quality
+
+
+def capacity_change_set(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
+    cap, _, result = _replay_files(spark, root, capacity_file=source_file)
+    return changesets.capacity_change_set(cap, result)
+
+
+def rating_change_set(spark: SparkSession, root: str, source_file: str = RATING_FILE) -> DataFrame:
+    _, rat, result = _replay_files(spark, root, rating_file=source_file)
+    return changesets.rating_change_set(rat, result)
+
+
+def changed_bed_cells(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
+    return changesets.changed_bed_cells(_replay_files(spark, root, capacity_file=source_file)[2])
+
+
+def capacity_file_rejects(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
+    return changesets.file_rejects(_replay_files(spark, root, capacity_file=source_file)[2])
+
+
+def backfill_hospital_beds(spark: SparkSession, root: str) -> DataFrame:
+    return _replay_files(spark, root, everything=True)[2].beds
+
+
+def backfill_hospital_quality(spark: SparkSession, root: str) -> DataFrame:
+    return _replay_files(spark, root, everything=True)[2].quality
+
+
+def backfill_hospitals(spark: SparkSession, root: str) -> DataFrame:
+    return _replay_files(spark, root, everything=True)[2].hospitals
+
+
+def capacity_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return replay.capacity_load_summary(_replay_files(spark, root, everything=True)[2])
