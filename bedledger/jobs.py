@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans.feeds import checks
-from bedledger.plans.loads import changesets, replay
+import bedledger
+from bedledger.plans.loads import changesets, pipelines, replay
 from bedledger.plans.reports import analytics, dashboard
 from bedledger.sources import feeds
 from bedledger.sources.tables import Warehouse, read_landed
@@ -311,3 +312,12 @@ def backfill_hospitals(spark: SparkSession, root: str) -> DataFrame:
 
 def capacity_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return replay.capacity_load_summary(_replay_files(spark, root, everything=True)[2])
+
+
+def resume_backfill(spark: SparkSession, root: str, files_per_batch: int = 32) -> DataFrame:
+    """The full replay as a restartable job writing to a warehouse folder under
+    the session's warehouse location; rerunning it resumes where it stopped."""
+    key = f"{root}|{bedledger.__version__}|{files_per_batch}|2"
+    store = pipelines.WarehouseStore(spark, pipelines.warehouse_run_root(spark, "resume_backfill", key))
+    tables = pipelines.backfill(store, _capacity(spark, root), _rating(spark, root), _wh(spark, root), TODAY, files_per_batch)
+    return tables.beds

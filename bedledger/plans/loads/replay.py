@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +82,12 @@ class ReplayResult:
     bed_changes: DataFrame
     quality_changes: DataFrame
     capacity_files: DataFrame
+    persisted: tuple = ()
+
+    def release(self) -> None:
+        """Drop the intermediates kept in memory for the length of a commit."""
+        for df in self.persisted:
+            df.unpersist()
 
 
 def _tag_files(lines: DataFrame) -> DataFrame:
@@ -213,15 +220,30 @@ def _add_duplicates(checked: DataFrame, dups: DataFrame) -> DataFrame:
     return joined.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", extra)))).drop("_dup")
 
 
-def replay(stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame, today) -> ReplayResult:
+def replay(
+    stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame, today, persist: bool = False
+) -> ReplayResult:
     """Apply the given typed capacity and rating lines, file by file in arrival
-    order, to the stored tables."""
-    cap = _tag_files(with_gate(typed_capacity))
-    rat = _tag_files(typed_rating)
+    order, to the stored tables.
+
+    With ``persist``, the intermediates that the tables, rejects and counts
+    share are kept (memory, then disk) so that writing all of them computes
+    the replay once; call :meth:`ReplayResult.release` afterwards."""
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        if not persist:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(df)
+        return df
+
+    cap = keep(_tag_files(with_gate(typed_capacity)))
+    rat = keep(_tag_files(typed_rating))
 
     # Hospitals step of every file.
     cap_h, rat_h, events = _hospital_events(cap, rat)
-    h_classified = _classify_hospitals(events, stored.hospitals)
+    h_classified = keep(_classify_hospitals(events, stored.hospitals))
     hospitals = _final_hospitals(h_classified, stored.hospitals)
     h_dups = duplicate_lines(events, h_classified.where("_new"), ["hospital_pk"])
 
@@ -232,10 +254,10 @@ def replay(stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame
         rule(~F.col("passes_gate"), "mixed_file"),
         rule(unknown, "unknown_hospital"),
     ]
-    beds_checked = beds_in.withColumn("reasons", reasons(bed_rules))
+    beds_checked = keep(beds_in.withColumn("reasons", reasons(bed_rules)))
     beds_valid = beds_checked.where(F.size("reasons") == 0)
     b_per_file = per_file_winners(beds_valid, BEDS_KEY, MEASURES)
-    b_classified = classify_files(b_per_file, stored.beds, BEDS_KEY, MEASURES)
+    b_classified = keep(classify_files(b_per_file, stored.beds, BEDS_KEY, MEASURES))
     beds = final_state(b_classified, stored.beds, BEDS_KEY, MEASURES)
     b_dups = duplicate_lines(beds_valid, b_classified, BEDS_KEY)
 
@@ -243,10 +265,12 @@ def replay(stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame
     rated = rat.where(F.col("quality_rating").isNotNull() | has_type_error("quality_rating"))
     q_in = _with_first_seen(rated, h_classified, stored.hospitals, ["hospital_pk"], "_h")
     q_unknown = F.col("hospital_pk").isNotNull() & ~_exists_after_file("_h")
-    q_checked = q_in.withColumn("reasons", reasons(rating_quality_rules(today) + [rule(q_unknown, "unknown_hospital")]))
+    q_checked = keep(
+        q_in.withColumn("reasons", reasons(rating_quality_rules(today) + [rule(q_unknown, "unknown_hospital")]))
+    )
     q_valid = q_checked.where(F.size("reasons") == 0)
     q_per_file = per_file_winners(q_valid, QUALITY_KEY, QUALITY_VALUES)
-    q_classified = classify_files(q_per_file, stored.quality, QUALITY_KEY, QUALITY_VALUES)
+    q_classified = keep(classify_files(q_per_file, stored.quality, QUALITY_KEY, QUALITY_VALUES))
     quality = final_state(q_classified, stored.quality, QUALITY_KEY, QUALITY_VALUES)
     q_dups = duplicate_lines(q_valid, q_classified, QUALITY_KEY)
 
@@ -296,6 +320,7 @@ def replay(stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame
         bed_changes=b_classified,
         quality_changes=q_classified,
         capacity_files=files,
+        persisted=tuple(kept),
     )
 
 
