@@ -72,8 +72,7 @@ def is_sentinel_number(c: Column) -> Column:
 
 def capacity_number_text(c: Column) -> Column:
     """Null-token cleaning for numeric capacity fields, with ``-999999.0`` too."""
-    cleaned = null_tokens(c, CAPACITY_NULL_TOKENS)
-    return F.when(~is_sentinel_number(cleaned), cleaned)
+    return F.when(~c.isin(*CAPACITY_NULL_TOKENS) & ~is_sentinel_number(c), c)
 
 
 def parse_decimal(c: Column) -> Column:

@@ -57,8 +57,13 @@ def drop_keys_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per landed line: a file landed twice holds identical copies of
-    each ``(source_file, line_no)``, which count once."""
-    return feed.dropDuplicates(["source_file", "line_no"])
+    each ``(source_file, line_no)``, which count once.
+
+    Copies agree in every column, so a plain ``distinct`` keeps exactly one of
+    each; unlike ``dropDuplicates`` on the two key columns (which picks the
+    other columns with ``first`` and therefore sorts), it runs as a hash
+    aggregation that also drops copies map-side before the shuffle."""
+    return feed.distinct()
 
 
 def null_safe_differs(a: Column, b: Column) -> Column:

@@ -220,6 +220,16 @@ def _add_duplicates(checked: DataFrame, dups: DataFrame) -> DataFrame:
     return joined.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", extra)))).drop("_dup")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint into the
+    session's ``spark.checkpoint.dir`` when one is set, else kept in memory
+    and on disk."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def replay(
     stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame, today, persist: bool = False
 ) -> ReplayResult:
@@ -227,14 +237,14 @@ def replay(
     order, to the stored tables.
 
     With ``persist``, the intermediates that the tables, rejects and counts
-    share are kept (memory, then disk) so that writing all of them computes
-    the replay once; call :meth:`ReplayResult.release` afterwards."""
+    share are computed once (see :func:`materialize`), so that producing all of
+    them runs the replay once; call :meth:`ReplayResult.release` afterwards."""
     kept = []
 
     def keep(df: DataFrame) -> DataFrame:
         if not persist:
             return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = materialize(df)
         kept.append(df)
         return df
 

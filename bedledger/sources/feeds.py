@@ -32,7 +32,6 @@ from bedledger.functions.parsing import (
     parse_rating,
     parse_yes_no,
     parse_zip,
-    point_failed,
     type_errors,
 )
 from bedledger.operators.relational import distinct_lines
@@ -126,34 +125,55 @@ def clean_capacity_text(feed: DataFrame) -> DataFrame:
     return distinct_lines(feed.select(*LINE_COLUMNS, *CAPACITY_COLUMNS)).select(*cols)
 
 
+def _parse_then_check(clean: DataFrame, parsers: dict, failed=None) -> DataFrame:
+    """Parse each column once, then list the failures from the parsed values.
+
+    The parsed values are a projection of their own, so each parse expression
+    is evaluated once per line instead of once for the value and again for the
+    failure test; that also keeps generated code small enough to compile.
+    """
+    failed = failed or {}
+    parsed = clean.select("*", *[expr.alias(f"_p_{name}") for name, expr in parsers.items()])
+    failures = {
+        name: failed[name](F.col(f"_p_{name}")) if name in failed else parse_failed(F.col(name), F.col(f"_p_{name}"))
+        for name in parsers
+    }
+    return parsed.withColumn("type_errors", type_errors(failures))
+
+
 def type_capacity(clean: DataFrame) -> DataFrame:
     """Typed capacity lines from :func:`clean_capacity_text` output."""
-    week = parse_date(F.col("collection_week"))
-    zip_ = parse_zip(F.col("zip"))
     point = F.col("geocoded_hospital_address")
-    measures = {m: parse_decimal(F.col(m)) for m in MEASURES}
-    failures = {
-        "collection_week": parse_failed(F.col("collection_week"), week),
-        "zip": parse_failed(F.col("zip"), zip_),
-        "geocoded_hospital_address": point_failed(point),
-        **{m: parse_failed(F.col(m), parsed) for m, parsed in measures.items()},
+    parsers = {
+        "collection_week": parse_date(F.col("collection_week")),
+        "zip": parse_zip(F.col("zip")),
+        "geocoded_hospital_address": F.struct(parse_long(point).alias("long"), parse_lat(point).alias("lat")),
+        **{m: parse_decimal(F.col(m)) for m in MEASURES},
     }
-    return clean.select(
+    checked = _parse_then_check(
+        clean,
+        parsers,
+        {
+            "geocoded_hospital_address": lambda p: point.isNotNull()
+            & (p["long"].isNull() | p["lat"].isNull())
+        },
+    )
+    return checked.select(
         "source_file",
         "received_at",
         "line_no",
         "hospital_pk",
-        week.alias("collection_week"),
+        F.col("_p_collection_week").alias("collection_week"),
         "state",
         "hospital_name",
         "address",
         "city",
-        zip_.alias("zip"),
+        F.col("_p_zip").alias("zip"),
         "fips_code",
-        parse_lat(point).alias("lat"),
-        parse_long(point).alias("long"),
-        *[parsed.alias(m) for m, parsed in measures.items()],
-        type_errors(failures).alias("type_errors"),
+        F.col("_p_geocoded_hospital_address.lat").alias("lat"),
+        F.col("_p_geocoded_hospital_address.long").alias("long"),
+        *[F.col(f"_p_{m}").alias(m) for m in MEASURES],
+        "type_errors",
     )
 
 
@@ -174,33 +194,30 @@ def clean_rating_text(feed: DataFrame) -> DataFrame:
 
 def type_rating(clean: DataFrame) -> DataFrame:
     """Typed rating lines from :func:`clean_rating_text` output."""
-    record_date = parse_date(F.col("record_date"))
-    zip_ = parse_zip(F.col("zip"))
-    ems = parse_yes_no(F.col("ems_provided"))
-    rating = parse_rating(F.col("quality_rating"))
-    failures = {
-        "record_date": parse_failed(F.col("record_date"), record_date),
-        "zip": parse_failed(F.col("zip"), zip_),
-        "ems_provided": parse_failed(F.col("ems_provided"), ems),
-        "quality_rating": parse_failed(F.col("quality_rating"), rating),
+    parsers = {
+        "record_date": parse_date(F.col("record_date")),
+        "zip": parse_zip(F.col("zip")),
+        "ems_provided": parse_yes_no(F.col("ems_provided")),
+        "quality_rating": parse_rating(F.col("quality_rating")),
     }
-    return clean.select(
+    checked = _parse_then_check(clean, parsers)
+    return checked.select(
         "source_file",
         "received_at",
         "line_no",
-        record_date.alias("record_date"),
+        F.col("_p_record_date").alias("record_date"),
         "hospital_pk",
         "hospital_name",
         "address",
         "city",
         "state",
-        zip_.alias("zip"),
+        F.col("_p_zip").alias("zip"),
         "county",
         "hospital_type",
         "hospital_owner",
-        ems.alias("ems_provided"),
-        rating.alias("quality_rating"),
-        type_errors(failures).alias("type_errors"),
+        F.col("_p_ems_provided").alias("ems_provided"),
+        F.col("_p_quality_rating").alias("quality_rating"),
+        "type_errors",
     )
 
 
