@@ -37,7 +37,8 @@ def float_text(x: Column) -> Column:
         sci_mantissa,
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exp).cast("string"),
     )
     rewritten = F.concat(
         sign,
