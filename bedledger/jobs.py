@@ -322,3 +322,9 @@ def resume_backfill(spark: SparkSession, root: str, files_per_batch: int = 32) -
     store = pipelines.WarehouseStore(spark, pipelines.warehouse_run_root(spark, "resume_backfill", key))
     tables = pipelines.backfill(store, _capacity(spark, root), _rating(spark, root), _wh(spark, root), TODAY, files_per_batch)
     return tables.beds
+
+
+def weekly_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard table for the newest week, one row per table row."""
+    w = _wh(spark, root)
+    return dashboard.dashboard_rows(dashboard.weekly_dashboard(w.hospitals, w.beds, w.quality))

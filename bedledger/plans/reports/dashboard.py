@@ -205,3 +205,31 @@ def beds_in_use_box_stats(hospitals: DataFrame, beds: DataFrame, quality: DataFr
 
     rows = report_beds_by_quality(hospitals, beds, quality, as_of)
     return box_stats(rows, ["quality_rating"], "beds_in_use")
+
+
+def weekly_dashboard(hospitals: DataFrame, beds: DataFrame, quality: DataFrame, as_of=None) -> dict[str, DataFrame]:
+    """Every table behind the weekly dashboard for one report date.
+
+    Without ``as_of`` the newest week with bed data is used, taken as a scalar
+    subquery so the date never passes through the driver."""
+    d = date_lit(as_of) if as_of is not None else beds.select(F.max("collection_week")).scalar()
+    return {
+        "report_weeks": report_weeks(beds),
+        "report_records_loaded": report_records_loaded(beds, d),
+        "report_bed_summary": report_bed_summary(beds, d),
+        "report_beds_by_quality": report_beds_by_quality(hospitals, beds, quality, d),
+        "beds_in_use_box_stats": beds_in_use_box_stats(hospitals, beds, quality, d),
+        "report_beds_used": report_beds_used(hospitals, beds),
+        "report_covid_by_city": report_covid_by_city(hospitals, beds, d),
+        "report_non_reporting": report_non_reporting(hospitals, beds, d),
+        "report_utilization": report_utilization(hospitals, beds),
+    }
+
+
+def dashboard_rows(panels: dict[str, DataFrame]) -> DataFrame:
+    """All panels as one table: the panel name and each row as JSON text."""
+    out = None
+    for name, df in panels.items():
+        rows = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
