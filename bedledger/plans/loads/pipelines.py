@@ -1,21 +1,30 @@
 """Loads that write: the warehouse folder, its ledger, rejects and counts.
 
-A warehouse folder holds versions of the three stored tables and a ledger:
-
-``{root}/v{n}-{run}/{table}.parquet``
-    one complete version of each table, written by one batch of files;
+A warehouse folder holds the stored tables and a ledger:
+
+``{root}/tables/{table}.parquet``
+    the current tables; ``hospital_beds`` is partitioned by week;
+``{root}/staging/{batch}/{table}.parquet``
+    what one batch of files produces: the next ``hospitals`` and
+    ``hospital_quality`` and, of ``hospital_beds``, only the weeks the batch
+    touches;
 ``{root}/_ledger/``
-    a JSON table with one row per applied file: the version it went into, its
-    outcome and counts, appended only after the version is fully written;
-``{root}/rejects/``
-    lines set aside, CSV with a header, partitioned by file, table and action;
+    a JSON table with one row per file and step (``staged``, ``published``);
+``{root}/rejects/`` and ``{root}/rejects_table/``
+    lines set aside (CSV with a header, partitioned by file, table and action;
+    and the same with reasons as an array);
 ``{root}/load_counts/``
     inserted, updated, unchanged, superseded and rejected per file and table.
 
-The current version is the newest one the ledger names, so a batch that stops
-half way leaves no visible trace: its folder is never referenced, and a rerun
-applies the same files again on the last committed state into a new folder.
-Old versions are kept; a reader of a version never sees it change.
+A batch is applied in two steps. It is first computed from the current tables
+and written to its staging folder, and the ledger records it as staged. It is
+then published: the small tables are replaced from staging and the touched
+week partitions of ``hospital_beds`` are replaced with a dynamic partition
+overwrite, so a load never rewrites weeks it does not touch. The ledger then
+records it as published. Publishing only copies staged files, so it can be
+repeated: a run that stops after staging, or half way through publishing, is
+completed on restart by publishing again; a run that stops before its staged
+entry leaves nothing that is ever read, and the batch is computed again.
 """
 
 from __future__ import annotations
@@ -31,7 +40,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bedledger.plans.feeds.checks import week_gate
 from bedledger.plans.loads.replay import ReplayResult, capacity_load_summary, replay
-from bedledger.sources.tables import Warehouse, empty_table, table_path
+from bedledger.sources.tables import Warehouse, empty_table, read_table, table_path
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -43,9 +52,12 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("outcome", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("batch", T.StringType()),
+        T.StructField("step", T.StringType()),
     ]
 )
 TABLES = ("hospitals", "hospital_beds", "hospital_quality")
+STAGED = "staged"
+PUBLISHED = "published"
 
 
 class MultiWeekFileError(ValueError):
@@ -63,14 +75,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 @dataclass
 class WarehouseStore:
-    """A warehouse folder with versioned tables and a ledger of applied files."""
+    """A warehouse folder with its tables, staged batches and a ledger."""
 
     spark: SparkSession
     root: str
 
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
+
     @property
     def ledger_path(self) -> str:
-        return f"{self.root.rstrip('/')}/_ledger"
+        return self._path("_ledger")
+
+    @property
+    def tables_root(self) -> str:
+        return self._path("tables")
 
     def ledger(self) -> DataFrame:
         try:
@@ -78,111 +97,143 @@ class WarehouseStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def _published(self) -> DataFrame:
+        return self.ledger().where(F.col("step") == PUBLISHED)
+
     def current(self) -> tuple[int, str | None]:
-        """Newest committed version number and folder (0, None if none)."""
-        row = self.ledger().agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("v")).first()
+        """Number of the newest published version and the tables folder
+        (0, None before anything is published)."""
+        row = self._published().agg(F.max("version").alias("v")).first()
         if row is None or row["v"] is None:
             return 0, None
-        return int(row["v"]), row["folder"]
+        return int(row["v"]), self.tables_root
 
     def applied_files(self) -> DataFrame:
-        return self.ledger().select("source_file", "feed", "outcome", "version")
+        """Files whose batch is published, with their outcome and version."""
+        return self._published().select("source_file", "feed", "outcome", "version")
 
     def tables(self) -> Warehouse:
-        """The committed tables, or empty ones if nothing was committed yet."""
-        _, folder = self.current()
-        if folder is None:
+        """The current tables, or empty ones if nothing was published yet."""
+        if self.current()[1] is None:
             return Warehouse(*[empty_table(self.spark, t) for t in TABLES])
-        return Warehouse.read(self.spark, folder)
+        return Warehouse.read(self.spark, self.tables_root)
 
     def create_tables(self, seed: Warehouse | None = None) -> None:
-        """Commit version 1 from ``seed`` (or empty tables) unless a version exists."""
+        """Publish ``seed`` (or empty tables) as version 1 unless a version exists."""
         if self.current()[1] is not None:
             return
         seed = seed or Warehouse(*[empty_table(self.spark, t) for t in TABLES])
-        folder = self._new_folder(1)
-        self._write_tables(folder, seed)
-        self._append_ledger(1, folder, [], "created")
-
-    def _new_folder(self, version: int) -> str:
-        return f"{self.root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        seed.hospitals.write.mode("overwrite").parquet(table_path(self.tables_root, "hospitals"))
+        _write_beds(seed.beds, table_path(self.tables_root, "hospital_beds"), "overwrite")
+        seed.quality.write.mode("overwrite").parquet(table_path(self.tables_root, "hospital_quality"))
+        self._append_ledger(1, self.tables_root, [], "created", PUBLISHED)
 
-    def _write_tables(self, folder: str, tables: Warehouse) -> None:
-        tables.hospitals.write.mode("errorifexists").parquet(table_path(folder, "hospitals"))
-        # Range-partitioning on (week, hospital) first gives each task a
-        # contiguous slice, so a week folder holds few files at any scale.
-        (
-            tables.beds.repartitionByRange("collection_week", "hospital_pk")
-            .write.mode("errorifexists")
-            .partitionBy("collection_week")
-            .parquet(table_path(folder, "hospital_beds"))
-        )
-        tables.quality.write.mode("errorifexists").parquet(table_path(folder, "hospital_quality"))
-
-    def _append_ledger(self, version: int, folder: str, files: list[tuple], batch_tag: str) -> None:
+    def _append_ledger(self, version: int, folder: str, files: list[tuple], batch_tag: str, step: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, folder, f, feed, ts, outcome, now, batch_tag) for f, feed, ts, outcome in files]
+        rows = [(version, folder, f, feed, ts, outcome, now, batch_tag, step) for f, feed, ts, outcome in files]
         if not rows:
-            rows = [(version, folder, None, None, None, "empty", now, batch_tag)]
+            rows = [(version, folder, None, None, None, "empty", now, batch_tag, step)]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").json(self.ledger_path)
 
-    def commit(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> int:
-        """Write the next version, its rejects and counts, then record the files."""
-        version, _ = self.current()
-        folder = self._new_folder(version + 1)
-        self._write_tables(folder, Warehouse(result.hospitals, result.beds, result.quality))
-        result.rejects.withColumn("batch", F.lit(batch_tag)).write.mode("append").parquet(
-            f"{self.root.rstrip('/')}/rejects_table"
-        )
-        rejects = result.rejects.withColumn("reasons", F.array_join("reasons", "; "))
+    def stage(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> int:
+        """Write a batch's outputs to its staging folder and record it as staged."""
+        version = self.current()[0] + 1
+        folder = self._path("staging", batch_tag)
+        result.hospitals.write.mode("errorifexists").parquet(table_path(folder, "hospitals"))
+        result.quality.write.mode("errorifexists").parquet(table_path(folder, "hospital_quality"))
+        _write_beds(result.beds_touched, table_path(folder, "hospital_beds"), "errorifexists")
+        tagged = result.rejects.withColumn("batch", F.lit(batch_tag))
+        tagged.write.mode("append").parquet(self._path("rejects_table"))
         (
-            rejects.withColumn("batch", F.lit(batch_tag))
+            tagged.withColumn("reasons", F.array_join("reasons", "; "))
             .write.mode("append")
             .partitionBy("source_file", "table_name", "action")
             .option("header", True)
-            .csv(f"{self.root.rstrip('/')}/rejects")
+            .csv(self._path("rejects"))
         )
         capacity_load_summary(result).withColumn("batch", F.lit(batch_tag)).write.mode("append").parquet(
-            f"{self.root.rstrip('/')}/load_counts"
+            self._path("load_counts")
         )
         inserted = result.bed_changes.where(F.col("action") == "insert").groupBy("collection_week").agg(
             F.count(F.lit(1)).alias("inserted")
         )
-        inserted.withColumn("batch", F.lit(batch_tag)).write.mode("append").parquet(
-            f"{self.root.rstrip('/')}/bed_inserts_by_week"
+        inserted.withColumn("batch", F.lit(batch_tag)).write.mode("append").parquet(self._path("bed_inserts_by_week"))
+        self._append_ledger(version, folder, files, batch_tag, STAGED)
+        return version
+
+    def publish(self, version: int, folder: str, files: list[tuple], batch_tag: str) -> None:
+        """Copy a staged batch into the tables; safe to repeat."""
+        hospitals = read_table(self.spark, folder, "hospitals")
+        quality = read_table(self.spark, folder, "hospital_quality")
+        beds = read_table(self.spark, folder, "hospital_beds")
+        hospitals.write.mode("overwrite").parquet(table_path(self.tables_root, "hospitals"))
+        quality.write.mode("overwrite").parquet(table_path(self.tables_root, "hospital_quality"))
+        _write_beds(beds, table_path(self.tables_root, "hospital_beds"), "overwrite", dynamic=True)
+        self._append_ledger(version, folder, files, batch_tag, PUBLISHED)
+
+    def commit(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> int:
+        """Stage and publish one batch."""
+        version = self.stage(result, files, batch_tag)
+        self.publish(version, self._path("staging", batch_tag), files, batch_tag)
+        return version
+
+    def recover(self) -> None:
+        """Publish batches that were staged but not published, oldest first."""
+        published = self._published().select("batch").distinct()
+        pending = (
+            self.ledger()
+            .where(F.col("step") == STAGED)
+            .join(published, "batch", "left_anti")
+            .orderBy("version", "received_at", "source_file")
+            .collect()
         )
-        self._append_ledger(version + 1, folder, files, batch_tag)
-        return version + 1
+        batches: dict[str, list] = {}
+        for r in pending:
+            batches.setdefault(r["batch"], []).append(r)
+        for tag, rows in batches.items():
+            files = [(r["source_file"], r["feed"], r["received_at"], r["outcome"]) for r in rows if r["source_file"]]
+            self.publish(rows[0]["version"], rows[0]["folder"], files, tag)
 
     def has_batch(self, batch_tag: str) -> bool:
-        """Whether a batch with this tag has committed."""
-        return self.ledger().where(F.col("batch") == batch_tag).limit(1).count() > 0
+        """Whether a batch with this tag is published."""
+        return self._published().where(F.col("batch") == batch_tag).limit(1).count() > 0
+
+    def _committed_batches(self) -> DataFrame:
+        """Batch tags that reached the staged step; output of a batch that
+        stopped earlier is ignored."""
+        return self.ledger().select("batch").distinct()
 
     def rejects(self) -> DataFrame:
         """Every line set aside so far, with its reasons as an array."""
-        df = self.spark.read.parquet(f"{self.root.rstrip('/')}/rejects_table")
+        df = self.spark.read.parquet(self._path("rejects_table"))
         return df.join(self._committed_batches(), "batch", "left_semi").drop("batch")
 
-    def _committed_batches(self) -> DataFrame:
-        """Batch tags the ledger holds; output of a batch that stopped before
-        its ledger entry is ignored."""
-        return self.ledger().select("batch").distinct()
-
     def bed_inserts_by_week(self) -> DataFrame:
         """Bed keys inserted per week, summed over all committed batches."""
-        path = f"{self.root.rstrip('/')}/bed_inserts_by_week"
         try:
-            df = self.spark.read.parquet(path)
+            df = self.spark.read.parquet(self._path("bed_inserts_by_week"))
         except AnalysisException:
             return self.spark.createDataFrame([], "collection_week date, inserted bigint")
-        return df.join(self._committed_batches(), "batch", "left_semi").groupBy("collection_week").agg(F.sum("inserted").alias("inserted"))
+        joined = df.join(self._committed_batches(), "batch", "left_semi")
+        return joined.groupBy("collection_week").agg(F.sum("inserted").alias("inserted"))
 
     def load_counts(self) -> DataFrame:
         """Per file and table counts of every committed batch."""
-        df = self.spark.read.parquet(f"{self.root.rstrip('/')}/load_counts")
+        df = self.spark.read.parquet(self._path("load_counts"))
         return df.join(self._committed_batches(), "batch", "left_semi").drop("batch")
 
 
+def _write_beds(beds: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+    """Write bed rows partitioned by week. Range-partitioning on (week,
+    hospital) first gives each task a contiguous slice, so a week folder holds
+    few files at any scale. With ``dynamic``, an overwrite replaces only the
+    week partitions present in ``beds``."""
+    writer = beds.repartitionByRange("collection_week", "hospital_pk").write.mode(mode).partitionBy("collection_week")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def _file_list(cap: DataFrame, rat: DataFrame) -> list[tuple]:
     """Files of both feeds in arrival order, with their gate outcome.
 
@@ -210,7 +261,7 @@ def load_files(
     batch_tag: str | None = None,
 ) -> int:
     """Apply the given typed lines (any number of files of both feeds) to the
-    committed tables as one batch and commit the next version.
+    current tables as one batch, then stage and publish it.
 
     With ``strict``, a capacity file that carries other than one week raises
     :class:`MultiWeekFileError` before anything is written; otherwise it is
@@ -221,6 +272,7 @@ def load_files(
         if refused:
             raise MultiWeekFileError(f"files carry other than one week: {', '.join(refused)}")
     store.create_tables()
+    store.recover()
     result = replay(store.tables(), typed_capacity, typed_rating, today, persist=True)
     try:
         return store.commit(result, files, batch_tag=batch_tag or uuid.uuid4().hex[:12])
@@ -239,16 +291,19 @@ def backfill(
 ) -> Warehouse:
     """Replay every landed file in arrival order onto ``seed``, restartably.
 
-    Files go in consecutive batches; each batch is applied to the last
-    committed version and committed with the files it applied. A rerun skips
-    files the ledger holds and redoes a batch that did not commit, so however
+    Files go in consecutive batches; each batch is applied to the current
+    tables, staged and published with the files it applied. A rerun first
+    publishes a batch that was staged but not published, skips files the
+    ledger holds and computes again a batch that was not staged, so however
     often it is stopped and restarted the result equals one uninterrupted run.
     ``stop_after_batches`` ends the run early, as a stop would."""
     store.create_tables(seed)
+    store.recover()
     ensure_checkpoint_dir(store.spark, f"{store.root.rstrip('/')}/_checkpoints")
     typed_capacity = typed_capacity.checkpoint()
     typed_rating = typed_rating.checkpoint()
     done = {r["source_file"] for r in store.applied_files().where(F.col("source_file").isNotNull()).collect()}
+    # The file list is one row per landed file, bounded by the number of files.
     pending = [f for f in _file_list(typed_capacity, typed_rating) if f[0] not in done]
     batches = [pending[i : i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
     for n, batch in enumerate(batches):

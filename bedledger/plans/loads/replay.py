@@ -83,6 +83,8 @@ class ReplayResult:
     quality_changes: DataFrame
     capacity_files: DataFrame
     persisted: tuple = ()
+    beds_touched: DataFrame | None = None
+    touched_weeks: DataFrame | None = None
 
     def release(self) -> None:
         """Drop the intermediates kept in memory for the length of a commit."""
@@ -266,9 +268,17 @@ def replay(
     ]
     beds_checked = keep(beds_in.withColumn("reasons", reasons(bed_rules)))
     beds_valid = beds_checked.where(F.size("reasons") == 0)
+    # Only weeks the batch's lines carry can change, so the rest of the bed
+    # history is neither shuffled nor rewritten. The set of weeks is bounded
+    # by the calendar, not by the data, so it is broadcast; on a table
+    # partitioned by week the semi-join also prunes the scan.
+    batch_weeks = F.broadcast(cap.where(F.col("collection_week").isNotNull()).select("collection_week").distinct())
+    stored_beds = stored.beds.join(batch_weeks, "collection_week", "left_semi").select(*stored.beds.columns)
     b_per_file = per_file_winners(beds_valid, BEDS_KEY, MEASURES)
-    b_classified = keep(classify_files(b_per_file, stored.beds, BEDS_KEY, MEASURES))
-    beds = final_state(b_classified, stored.beds, BEDS_KEY, MEASURES)
+    b_classified = keep(classify_files(b_per_file, stored_beds, BEDS_KEY, MEASURES))
+    beds_touched = final_state(b_classified, stored_beds, BEDS_KEY, MEASURES)
+    untouched = stored.beds.join(batch_weeks, "collection_week", "left_anti").select(*stored.beds.columns)
+    beds = untouched.unionByName(beds_touched)
     b_dups = duplicate_lines(beds_valid, b_classified, BEDS_KEY)
 
     # Rating lines: unrated ones drop out silently.
@@ -299,7 +309,7 @@ def replay(
             *BEDS_KEY, FILE_ORDER, "source_file", "line_no", "reasons"
         ),
         b_classified,
-        stored.beds,
+        stored_beds,
         BEDS_KEY,
         "_b",
     )
@@ -331,6 +341,8 @@ def replay(
         quality_changes=q_classified,
         capacity_files=files,
         persisted=tuple(kept),
+        beds_touched=beds_touched,
+        touched_weeks=batch_weeks,
     )
 
 

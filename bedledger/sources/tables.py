@@ -23,9 +23,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table with its declared types, columns in declared order."""
+    """Read a stored table with its declared types, columns in declared order.
+
+    The declared schema is passed to the reader, so no file footer is read to
+    infer it and an empty table folder reads as an empty table."""
     schema: T.StructType = TABLE_SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+    df = spark.read.schema(nullable).parquet(table_path(root, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bedledger.plans.loads.pipelines import MultiWeekFileError, WarehouseStore, backfill, load_files
+from bedledger.plans.loads.pipelines import MultiWeekFileError, WarehouseStore, _file_list, backfill, load_files
 from bedledger.plans.loads.replay import replay
 from bedledger.sources.feeds import typed_capacity_feed, typed_rating_feed
 from bedledger.sources.tables import Warehouse, read_landed
@@ -39,6 +39,8 @@ def test_load_one_file_writes_version_rejects_and_counts(spark, sf001, tmp_path)
     assert _same(store.tables().beds, expected.beds)
     assert _same(store.tables().hospitals, expected.hospitals)
     assert store.applied_files().where(F.col("source_file") == f).count() == 1
+    staged_weeks = {r[0] for r in spark.read.parquet(str(next((tmp_path / "wh" / "staging").iterdir()) / "hospital_beds.parquet")).select("collection_week").distinct().collect()}
+    assert staged_weeks == {dt.date(2021, 9, 24)}
     rejects_dir = tmp_path / "wh" / "rejects" / f"source_file={f}"
     assert sorted(os.listdir(rejects_dir)) == ["table_name=hospital_beds", "table_name=hospitals"]
     text = spark.read.option("header", True).csv(str(rejects_dir))
@@ -68,9 +70,13 @@ def test_backfill_stopped_and_restarted_equals_one_run(spark, sf001, tmp_path):
     store = WarehouseStore(spark, str(tmp_path / "wh"))
     backfill(store, cap, rat, seed, TODAY, files_per_batch=4, stop_after_batches=1)
     assert store.current()[0] == 2
-    # A batch that stopped half way: its tables are written, its ledger entry is not.
-    store._write_tables(store._new_folder(3), store.tables())
+    # The next batch stopped after staging: staged, never published.
+    nxt = first[4:8]
+    cap_n, rat_n = cap.where(F.col("source_file").isin(nxt)), rat.where(F.col("source_file").isin(nxt))
+    store.stage(replay(store.tables(), cap_n, rat_n, TODAY), _file_list(cap_n, rat_n), "stopped-after-staging")
     assert store.current()[0] == 2
+    # Another stopped before its staged entry: its folder is never read.
+    spark.range(3).write.parquet(str(tmp_path / "wh" / "staging" / "stopped-early" / "hospitals.parquet"))
     final = backfill(store, cap, rat, seed, TODAY, files_per_batch=4)
     assert store.current()[0] == 4
     whole = replay(seed, cap, rat, TODAY)
