@@ -169,6 +169,11 @@ def reporting_rate_by_state_week(spark: SparkSession, root: str) -> DataFrame:
     return analytics.reporting_rate_by_state_week(w.hospitals, w.beds)
 
 
+def covid_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.covid_trend_by_state(w.hospitals, w.beds)
+
+
 # Landed feeds.
 
 
@@ -315,6 +320,10 @@ def capacity_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return replay.capacity_load_summary(_replay_files(spark, root, everything=True)[2])
 
 
+def rating_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return replay.rating_load_summary(_replay_files(spark, root, everything=True)[2])
+
+
 def resume_backfill(spark: SparkSession, root: str, files_per_batch: int = 32) -> DataFrame:
     """The full replay as a restartable job writing to a warehouse folder under
     the session's warehouse location; rerunning it resumes where it stopped."""

@@ -82,6 +82,7 @@ class ReplayResult:
     bed_changes: DataFrame
     quality_changes: DataFrame
     capacity_files: DataFrame
+    rating_files: DataFrame | None = None
     persisted: tuple = ()
     beds_touched: DataFrame | None = None
     touched_weeks: DataFrame | None = None
@@ -340,38 +341,69 @@ def replay(
         bed_changes=b_classified,
         quality_changes=q_classified,
         capacity_files=files,
+        rating_files=rat.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines")),
         persisted=tuple(kept),
         beds_touched=beds_touched,
         touched_weeks=batch_weeks,
     )
 
 
-def capacity_load_summary(result: ReplayResult) -> DataFrame:
-    """Per capacity file and target table: keys inserted, updated and unchanged,
-    lines superseded and lines set aside."""
+def _load_summary(result: ReplayResult, files: DataFrame, changes: dict[str, DataFrame]) -> DataFrame:
+    """Per file of ``files`` and per target table of ``changes``: keys
+    inserted, updated and unchanged, lines superseded and lines set aside.
+    Every file gets a row for every table, zeros where nothing happened."""
 
-    def counts(changes: DataFrame, table: str) -> DataFrame:
-        return changes.groupBy(F.col(f"{FILE_ORDER}.source_file").alias("source_file")).agg(
+    def counts(classified: DataFrame, table: str) -> DataFrame:
+        return classified.groupBy(F.col(f"{FILE_ORDER}.source_file").alias("source_file")).agg(
             F.lit(table).alias("table_name"),
             F.count_if(F.col("action") == "insert").alias("inserted"),
             F.count_if(F.col("action") == "update").alias("updated"),
             F.count_if(F.col("action") == "unchanged").alias("unchanged"),
-            F.sum(superseded_counts(changes)).alias("superseded"),
+            F.sum(superseded_counts(classified)).alias("superseded"),
         )
 
-    cap_h = result.hospital_changes.where(F.col("_feed") == CAPACITY)
-    changed = counts(cap_h, "hospitals").unionByName(counts(result.bed_changes, "hospital_beds"))
+    tables = list(changes)
+    changed = None
+    for table, classified in changes.items():
+        part = counts(classified, table)
+        changed = part if changed is None else changed.unionByName(part)
     rejected = (
-        result.rejects.where(F.col("table_name").isin("hospitals", "hospital_beds"))
+        result.rejects.where(F.col("table_name").isin(*tables))
         .groupBy("source_file", "table_name")
         .agg(F.count(F.lit(1)).alias("rejected"))
     )
-    grid = result.capacity_files.select(
-        "source_file", F.explode(F.array(F.lit("hospitals"), F.lit("hospital_beds"))).alias("table_name")
-    )
+    grid = files.select("source_file", F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"))
     out = grid.join(changed, ["source_file", "table_name"], "left").join(rejected, ["source_file", "table_name"], "left")
     return out.select(
         "source_file",
         "table_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated", "unchanged", "superseded", "rejected")],
     )
+
+
+def capacity_load_summary(result: ReplayResult) -> DataFrame:
+    """Per capacity file and target table (``hospitals``, ``hospital_beds``):
+    keys inserted, updated and unchanged, lines superseded and lines set aside."""
+    return _load_summary(
+        result,
+        result.capacity_files,
+        {
+            "hospitals": result.hospital_changes.where(F.col("_feed") == CAPACITY),
+            "hospital_beds": result.bed_changes,
+        },
+    )
+
+
+def rating_load_summary(result: ReplayResult) -> DataFrame:
+    """Per rating file and target table (``hospitals``, ``hospital_quality``):
+    keys inserted, updated and unchanged, lines superseded and lines set aside.
+    Unrated lines, which a load drops without a reason, count nowhere in
+    ``hospital_quality``."""
+    return _load_summary(
+        result,
+        result.rating_files,
+        {
+            "hospitals": result.hospital_changes.where(F.col("_feed") == RATING),
+            "hospital_quality": result.quality_changes,
+        },
+    )

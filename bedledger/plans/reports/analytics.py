@@ -327,3 +327,37 @@ def approx_median_utilization_by_state(hospitals: DataFrame, beds: DataFrame) ->
     joined = rows.join(hospitals.select("hospital_pk", "state"), "hospital_pk")
     q = approx_quantiles(joined, ["collection_week", "state"], "beds_in_use", [0.5], APPROX_ACCURACY)
     return q.select("collection_week", "state", "n", F.col("_q")[0].alias("median"))
+
+
+def covid_trend_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """COVID inpatients per state and week next to the calendar week before,
+    with the change and its share, to spot rising states early.
+
+    The previous week is the week exactly seven days earlier; a state without
+    rows that week has no previous value. The self-join runs on the state-week
+    totals, one row per state and week, so it is small whatever the size of
+    the bed history; NULL states pair with NULL states."""
+    totals = _beds_with_state(hospitals, beds, [COVID]).groupBy("collection_week", "state").agg(
+        exact_sum(COVID).alias("covid")
+    )
+    prev = totals.select(
+        F.date_add("collection_week", 7).alias("_next_week"),
+        F.col("state").alias("_state"),
+        F.col("collection_week").alias("previous_week"),
+        F.col("covid").alias("previous_covid"),
+    )
+    joined = totals.join(
+        prev,
+        (totals["collection_week"] == prev["_next_week"]) & totals["state"].eqNullSafe(prev["_state"]),
+        "left",
+    )
+    change = (F.col("covid") - F.col("previous_covid")).cast("decimal(38,6)")
+    return joined.select(
+        "state",
+        "collection_week",
+        "covid",
+        "previous_week",
+        "previous_covid",
+        change.alias("change"),
+        ratio(change, F.col("previous_covid")).alias("change_share"),
+    )

@@ -54,14 +54,14 @@ def _upsert(state, lines, key_of, owned, stored_before, blank):
 
 def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
     """Inputs: stored tables as dicts keyed by their primary key, typed lines as
-    dicts. Returns final tables, rejects and per-capacity-file counts."""
+    dicts. Returns final tables, rejects and per-file counts of each feed."""
     H, B, Q = dict(hospitals), dict(beds), dict(quality)
     files = defaultdict(list)
     for line in cap_lines:
         files[(line["received_at"], line["source_file"], "capacity")].append(line)
     for line in rat_lines:
         files[(line["received_at"], line["source_file"], "rating")].append(line)
-    rejects, summary = set(), {}
+    rejects, summary, rating_summary = set(), {}, {}
     for (_, name, feed) in sorted(files):
         lines = sorted(files[(_, name, feed)], key=lambda r: r["line_no"])
 
@@ -141,7 +141,7 @@ def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
                 else:
                     h_valid.append(l)
             blank = {c: None for c in HOSP_VALUES}
-            _, h_dups, _ = _upsert(H, h_valid, lambda l: l["hospital_pk"], RAT_OWNED, h_before, blank)
+            h_changes, h_dups, h_sup = _upsert(H, h_valid, lambda l: l["hospital_pk"], RAT_OWNED, h_before, blank)
             for l in h_dups:
                 reject(l, "hospitals", ["duplicate_key"], False)
             q_before = set(Q)
@@ -166,12 +166,16 @@ def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
                     reject(l, "hospital_quality", r, key in q_before)
                 else:
                     q_valid.append(l)
-            _, q_dups, _ = _upsert(
+            q_changes, q_dups, q_sup = _upsert(
                 Q, q_valid, lambda l: (l["hospital_pk"], l["record_date"]), ("quality_rating",), q_before, {}
             )
             for l in q_dups:
                 reject(l, "hospital_quality", ["duplicate_key"], False)
+            for table, ch, sup in (("hospitals", h_changes, h_sup), ("hospital_quality", q_changes, q_sup)):
+                vals = list(ch.values())
+                rating_summary[(name, table)] = [vals.count("insert"), vals.count("update"), vals.count("unchanged"), sup, 0]
     for (name, _l, table, *_rest) in rejects:
-        if (name, table) in summary:
-            summary[(name, table)][4] += 1
-    return H, B, Q, rejects, summary
+        for counts in (summary, rating_summary):
+            if (name, table) in counts:
+                counts[(name, table)][4] += 1
+    return H, B, Q, rejects, summary, rating_summary

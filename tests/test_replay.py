@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedledger.plans.loads import changesets
-from bedledger.plans.loads.replay import capacity_load_summary, replay
+from bedledger.plans.loads.replay import capacity_load_summary, rating_load_summary, replay
 from bedledger.sources.feeds import typed_capacity_feed, typed_rating_feed
 from bedledger.sources.tables import Warehouse, read_landed
 from sequential_replay import HOSP_VALUES, MEASURES
@@ -40,7 +40,7 @@ def _py(wh, cap, rat):
 def _check(spark, root, cap_filter=None, rat_filter=None):
     wh, cap, rat = _inputs(spark, root, cap_filter, rat_filter)
     result = replay(wh, cap, rat, TODAY)
-    H, B, Q, rejects, summary = sequential_replay(*_py(wh, cap, rat), TODAY)
+    H, B, Q, rejects, summary, rating_summary = sequential_replay(*_py(wh, cap, rat), TODAY)
 
     got_h = {r["hospital_pk"]: {c: r[c] for c in HOSP_VALUES} for r in result.hospitals.collect()}
     assert got_h == H
@@ -58,6 +58,11 @@ def _check(spark, root, cap_filter=None, rat_filter=None):
         for r in capacity_load_summary(result).collect()
     }
     assert got_sum == summary
+    got_rating_sum = {
+        (r["source_file"], r["table_name"]): [r["inserted"], r["updated"], r["unchanged"], r["superseded"], r["rejected"]]
+        for r in rating_load_summary(result).collect()
+    }
+    assert got_rating_sum == rating_summary
     return result, cap, rat
 
 
