@@ -324,6 +324,10 @@ def rating_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return replay.rating_load_summary(_replay_files(spark, root, everything=True)[2])
 
 
+def hospital_attribute_history(spark: SparkSession, root: str) -> DataFrame:
+    return changesets.hospital_attribute_history(_replay_files(spark, root, everything=True)[2])
+
+
 def resume_backfill(spark: SparkSession, root: str, files_per_batch: int = 32) -> DataFrame:
     """The full replay as a restartable job writing to a warehouse folder under
     the session's warehouse location; rerunning it resumes where it stopped."""

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+from bedledger.operators.changes import FILE_ORDER
 from bedledger.operators.relational import null_safe_differs
 from bedledger.operators.validation import has_type_error
-from bedledger.plans.loads.replay import ReplayResult
+from bedledger.plans.loads.replay import HOSPITAL_VALUES, ReplayResult
 from bedledger.schemas import BEDS_KEY, MEASURES, QUALITY_KEY
 
 
@@ -63,3 +64,31 @@ def file_rejects(result: ReplayResult, tables=("hospitals", "hospital_beds")) ->
     return result.rejects.where(F.col("table_name").isin(*tables))
 
 
+
+
+def hospital_attribute_history(result: ReplayResult) -> DataFrame:
+    """Every hospital attribute a replayed file set or changed: the hospital,
+    the file, its feed and arrival time, the key's action, and the column's
+    old and new value as text (NULL old value for a new hospital).
+
+    Read off the per (hospital, file) rows of the replay, whose number is
+    bounded by the lines; unpivoting is a projection, so no shuffle is added."""
+    acted = result.hospital_changes.where(F.col("action").isin("insert", "update"))
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_before.{c}").cast("string").alias("old_value"),
+                F.col(f"_after.{c}").cast("string").alias("new_value"),
+            )
+            for c in HOSPITAL_VALUES
+        ]
+    )
+    return acted.select(
+        "hospital_pk",
+        F.col(f"{FILE_ORDER}.source_file").alias("source_file"),
+        F.col(f"{FILE_ORDER}.received_at").alias("received_at"),
+        F.col("_feed").alias("feed"),
+        "action",
+        F.inline(cells),
+    ).where(null_safe_differs(F.col("old_value"), F.col("new_value")))

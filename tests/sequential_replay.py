@@ -24,8 +24,9 @@ HOSP_VALUES = (
 )
 
 
-def _upsert(state, lines, key_of, owned, stored_before, blank):
-    """Apply valid lines of one file to ``state``; returns (changes, dups, superseded)."""
+def _upsert(state, lines, key_of, owned, stored_before, blank, cells=None):
+    """Apply valid lines of one file to ``state``; returns (changes, dups, superseded).
+    With ``cells``, appends (key, column, old, new) for every value set or changed."""
     by_key = defaultdict(list)
     for line in lines:
         by_key[key_of(line)].append(line)
@@ -40,6 +41,8 @@ def _upsert(state, lines, key_of, owned, stored_before, blank):
             for c in owned:
                 new[c] = winner[c]
             changes[key] = "unchanged" if all(old[c] == new[c] for c in owned) else "update"
+            if cells is not None and changes[key] == "update":
+                cells.extend((key, c, old[c], new[c]) for c in owned if old[c] != new[c])
             state[key] = new
         else:
             winner = group[0]
@@ -49,12 +52,16 @@ def _upsert(state, lines, key_of, owned, stored_before, blank):
                 new[c] = winner[c]
             state[key] = new
             changes[key] = "insert"
+            if cells is not None:
+                cells.extend((key, c, None, new[c]) for c in owned if new[c] is not None)
     return changes, dups, superseded
 
 
 def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
     """Inputs: stored tables as dicts keyed by their primary key, typed lines as
-    dicts. Returns final tables, rejects and per-file counts of each feed."""
+    dicts. Returns final tables, rejects, per-file counts of each feed and
+    every hospital cell set or changed, as (file, feed, action, key, column,
+    old, new)."""
     H, B, Q = dict(hospitals), dict(beds), dict(quality)
     files = defaultdict(list)
     for line in cap_lines:
@@ -62,6 +69,7 @@ def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
     for line in rat_lines:
         files[(line["received_at"], line["source_file"], "rating")].append(line)
     rejects, summary, rating_summary = set(), {}, {}
+    history = []
     for (_, name, feed) in sorted(files):
         lines = sorted(files[(_, name, feed)], key=lambda r: r["line_no"])
 
@@ -89,7 +97,9 @@ def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
                 else:
                     h_valid.append(l)
             blank = {c: None for c in HOSP_VALUES}
-            h_changes, h_dups, h_sup = _upsert(H, h_valid, lambda l: l["hospital_pk"], CAP_OWNED, h_before, blank)
+            cells = []
+            h_changes, h_dups, h_sup = _upsert(H, h_valid, lambda l: l["hospital_pk"], CAP_OWNED, h_before, blank, cells)
+            history.extend((name, "capacity", h_changes[k], k, c, o, n) for k, c, o, n in cells)
             for l in h_dups:
                 reject(l, "hospitals", ["duplicate_key"], False)
             b_before = set(B)
@@ -141,7 +151,9 @@ def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
                 else:
                     h_valid.append(l)
             blank = {c: None for c in HOSP_VALUES}
-            h_changes, h_dups, h_sup = _upsert(H, h_valid, lambda l: l["hospital_pk"], RAT_OWNED, h_before, blank)
+            cells = []
+            h_changes, h_dups, h_sup = _upsert(H, h_valid, lambda l: l["hospital_pk"], RAT_OWNED, h_before, blank, cells)
+            history.extend((name, "rating", h_changes[k], k, c, o, n) for k, c, o, n in cells)
             for l in h_dups:
                 reject(l, "hospitals", ["duplicate_key"], False)
             q_before = set(Q)
@@ -178,4 +190,4 @@ def replay(hospitals, beds, quality, cap_lines, rat_lines, today):
         for counts in (summary, rating_summary):
             if (name, table) in counts:
                 counts[(name, table)][4] += 1
-    return H, B, Q, rejects, summary, rating_summary
+    return H, B, Q, rejects, summary, rating_summary, history

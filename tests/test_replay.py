@@ -4,6 +4,7 @@ whole test tables: final tables, lines set aside and per-file counts."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,10 +38,21 @@ def _py(wh, cap, rat):
     return h, b, q, [r.asDict() for r in cap.collect()], [r.asDict() for r in rat.collect()]
 
 
+def _as_text(v):
+    """A value as Spark writes it when cast to text."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return str(v).lower()
+    if isinstance(v, decimal.Decimal):
+        return format(v, "f")
+    return str(v)
+
+
 def _check(spark, root, cap_filter=None, rat_filter=None):
     wh, cap, rat = _inputs(spark, root, cap_filter, rat_filter)
     result = replay(wh, cap, rat, TODAY)
-    H, B, Q, rejects, summary, rating_summary = sequential_replay(*_py(wh, cap, rat), TODAY)
+    H, B, Q, rejects, summary, rating_summary, history = sequential_replay(*_py(wh, cap, rat), TODAY)
 
     got_h = {r["hospital_pk"]: {c: r[c] for c in HOSP_VALUES} for r in result.hospitals.collect()}
     assert got_h == H
@@ -63,6 +75,11 @@ def _check(spark, root, cap_filter=None, rat_filter=None):
         for r in rating_load_summary(result).collect()
     }
     assert got_rating_sum == rating_summary
+    got_history = {
+        (r["source_file"], r["feed"], r["action"], r["hospital_pk"], r["column_name"], r["old_value"], r["new_value"])
+        for r in changesets.hospital_attribute_history(result).collect()
+    }
+    assert got_history == {(*h[:5], _as_text(h[5]), _as_text(h[6])) for h in history}
     return result, cap, rat
 
 
