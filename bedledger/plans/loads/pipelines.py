@@ -4,10 +4,10 @@ A warehouse folder holds the stored tables and a ledger:
 
 ``{root}/tables/{table}.parquet``
     the current tables; ``hospital_beds`` is partitioned by week;
-``{root}/staging/{batch}/{table}.parquet``
-    what one batch of files produces: the next ``hospitals`` and
+``{root}/staging/{attempt}/{table}.parquet``
+    what one attempt at a batch of files produces: the next ``hospitals`` and
     ``hospital_quality`` and, of ``hospital_beds``, only the weeks the batch
-    touches;
+    touches; every attempt has its own folder and id;
 ``{root}/_ledger/``
     a JSON table with one row per file and step (``staged``, ``published``);
 ``{root}/rejects/`` and ``{root}/rejects_table/``
@@ -16,6 +16,10 @@ A warehouse folder holds the stored tables and a ledger:
 ``{root}/load_counts/``
     inserted, updated, unchanged, superseded and rejected per file and table.
 
+Rows of the appended outputs carry their attempt id and are read only for
+attempts the ledger records as staged, so output of an attempt that stopped
+part way is never counted, even when the batch is retried under the same tag.
+
 A batch is applied in two steps. It is first computed from the current tables
 and written to its staging folder, and the ledger records it as staged. It is
 then published: the small tables are replaced from staging and the touched
@@ -53,6 +57,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("batch", T.StringType()),
         T.StructField("step", T.StringType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 TABLES = ("hospitals", "hospital_beds", "hospital_quality")
@@ -126,23 +131,27 @@ class WarehouseStore:
         seed.hospitals.write.mode("overwrite").parquet(table_path(self.tables_root, "hospitals"))
         _write_beds(seed.beds, table_path(self.tables_root, "hospital_beds"), "overwrite")
         seed.quality.write.mode("overwrite").parquet(table_path(self.tables_root, "hospital_quality"))
-        self._append_ledger(1, self.tables_root, [], "created", PUBLISHED)
+        self._append_ledger(1, self.tables_root, [], "created", PUBLISHED, "created")
 
-    def _append_ledger(self, version: int, folder: str, files: list[tuple], batch_tag: str, step: str) -> None:
+    def _append_ledger(
+        self, version: int, folder: str, files: list[tuple], batch_tag: str, step: str, attempt: str
+    ) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(version, folder, f, feed, ts, outcome, now, batch_tag, step) for f, feed, ts, outcome in files]
+        rows = [(version, folder, f, feed, ts, outcome, now, batch_tag, step, attempt) for f, feed, ts, outcome in files]
         if not rows:
-            rows = [(version, folder, None, None, None, "empty", now, batch_tag, step)]
+            rows = [(version, folder, None, None, None, "empty", now, batch_tag, step, attempt)]
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").json(self.ledger_path)
 
-    def stage(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> int:
-        """Write a batch's outputs to its staging folder and record it as staged."""
+    def stage(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> tuple[int, str, str]:
+        """Write a batch's outputs to a new staging folder and record it as
+        staged; returns the version, the folder and the attempt id."""
         version = self.current()[0] + 1
-        folder = self._path("staging", batch_tag)
+        attempt = f"{batch_tag}-{uuid.uuid4().hex[:12]}"
+        folder = self._path("staging", attempt)
         result.hospitals.write.mode("errorifexists").parquet(table_path(folder, "hospitals"))
         result.quality.write.mode("errorifexists").parquet(table_path(folder, "hospital_quality"))
         _write_beds(result.beds_touched, table_path(folder, "hospital_beds"), "errorifexists")
-        tagged = result.rejects.withColumn("batch", F.lit(batch_tag))
+        tagged = result.rejects.withColumn("attempt", F.lit(attempt))
         tagged.write.mode("append").parquet(self._path("rejects_table"))
         (
             tagged.withColumn("reasons", F.array_join("reasons", "; "))
@@ -151,17 +160,17 @@ class WarehouseStore:
             .option("header", True)
             .csv(self._path("rejects"))
         )
-        capacity_load_summary(result).withColumn("batch", F.lit(batch_tag)).write.mode("append").parquet(
+        capacity_load_summary(result).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(
             self._path("load_counts")
         )
         inserted = result.bed_changes.where(F.col("action") == "insert").groupBy("collection_week").agg(
             F.count(F.lit(1)).alias("inserted")
         )
-        inserted.withColumn("batch", F.lit(batch_tag)).write.mode("append").parquet(self._path("bed_inserts_by_week"))
-        self._append_ledger(version, folder, files, batch_tag, STAGED)
-        return version
+        inserted.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(self._path("bed_inserts_by_week"))
+        self._append_ledger(version, folder, files, batch_tag, STAGED, attempt)
+        return version, folder, attempt
 
-    def publish(self, version: int, folder: str, files: list[tuple], batch_tag: str) -> None:
+    def publish(self, version: int, folder: str, files: list[tuple], batch_tag: str, attempt: str) -> None:
         """Copy a staged batch into the tables; safe to repeat."""
         hospitals = read_table(self.spark, folder, "hospitals")
         quality = read_table(self.spark, folder, "hospital_quality")
@@ -169,16 +178,19 @@ class WarehouseStore:
         hospitals.write.mode("overwrite").parquet(table_path(self.tables_root, "hospitals"))
         quality.write.mode("overwrite").parquet(table_path(self.tables_root, "hospital_quality"))
         _write_beds(beds, table_path(self.tables_root, "hospital_beds"), "overwrite", dynamic=True)
-        self._append_ledger(version, folder, files, batch_tag, PUBLISHED)
+        self._append_ledger(version, folder, files, batch_tag, PUBLISHED, attempt)
 
     def commit(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> int:
         """Stage and publish one batch."""
-        version = self.stage(result, files, batch_tag)
-        self.publish(version, self._path("staging", batch_tag), files, batch_tag)
+        version, folder, attempt = self.stage(result, files, batch_tag)
+        self.publish(version, folder, files, batch_tag, attempt)
         return version
 
     def recover(self) -> None:
-        """Publish batches that were staged but not published, oldest first."""
+        """Publish batches that were staged but not published, oldest first.
+
+        The pending rows are one per file of an unpublished batch, so what is
+        collected is bounded by the number of files."""
         published = self._published().select("batch").distinct()
         pending = (
             self.ledger()
@@ -189,24 +201,26 @@ class WarehouseStore:
         )
         batches: dict[str, list] = {}
         for r in pending:
-            batches.setdefault(r["batch"], []).append(r)
+            rows = batches.setdefault(r["batch"], [])
+            if not rows or rows[0]["attempt"] == r["attempt"]:
+                rows.append(r)
         for tag, rows in batches.items():
             files = [(r["source_file"], r["feed"], r["received_at"], r["outcome"]) for r in rows if r["source_file"]]
-            self.publish(rows[0]["version"], rows[0]["folder"], files, tag)
+            self.publish(rows[0]["version"], rows[0]["folder"], files, tag, rows[0]["attempt"])
 
     def has_batch(self, batch_tag: str) -> bool:
         """Whether a batch with this tag is published."""
         return self._published().where(F.col("batch") == batch_tag).limit(1).count() > 0
 
-    def _committed_batches(self) -> DataFrame:
-        """Batch tags that reached the staged step; output of a batch that
+    def _committed_attempts(self) -> DataFrame:
+        """Attempts that reached the staged step; output of an attempt that
         stopped earlier is ignored."""
-        return self.ledger().select("batch").distinct()
+        return self.ledger().where(F.col("step") == STAGED).select("attempt").distinct()
 
     def rejects(self) -> DataFrame:
         """Every line set aside so far, with its reasons as an array."""
         df = self.spark.read.parquet(self._path("rejects_table"))
-        return df.join(self._committed_batches(), "batch", "left_semi").drop("batch")
+        return df.join(self._committed_attempts(), "attempt", "left_semi").drop("attempt")
 
     def bed_inserts_by_week(self) -> DataFrame:
         """Bed keys inserted per week, summed over all committed batches."""
@@ -214,13 +228,13 @@ class WarehouseStore:
             df = self.spark.read.parquet(self._path("bed_inserts_by_week"))
         except AnalysisException:
             return self.spark.createDataFrame([], "collection_week date, inserted bigint")
-        joined = df.join(self._committed_batches(), "batch", "left_semi")
+        joined = df.join(self._committed_attempts(), "attempt", "left_semi")
         return joined.groupBy("collection_week").agg(F.sum("inserted").alias("inserted"))
 
     def load_counts(self) -> DataFrame:
         """Per file and table counts of every committed batch."""
         df = self.spark.read.parquet(self._path("load_counts"))
-        return df.join(self._committed_batches(), "batch", "left_semi").drop("batch")
+        return df.join(self._committed_attempts(), "attempt", "left_semi").drop("attempt")
 
 
 def _write_beds(beds: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
@@ -273,6 +287,9 @@ def load_files(
             raise MultiWeekFileError(f"files carry other than one week: {', '.join(refused)}")
     store.create_tables()
     store.recover()
+    if batch_tag is not None and store.has_batch(batch_tag):
+        # A retry of a batch that an earlier attempt published.
+        return store.current()[0]
     result = replay(store.tables(), typed_capacity, typed_rating, today, persist=True)
     try:
         return store.commit(result, files, batch_tag=batch_tag or uuid.uuid4().hex[:12])

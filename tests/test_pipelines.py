@@ -49,6 +49,30 @@ def test_load_one_file_writes_version_rejects_and_counts(spark, sf001, tmp_path)
     assert counts["hospital_beds"]["rejected"] == 2
 
 
+def test_retried_batch_under_the_same_tag_is_applied_once(spark, sf001, tmp_path):
+    cap, rat = _typed(spark, sf001)
+    f = "capacity_20210924_b00_resend.csv"
+    cap_f, rat_f = cap.where(F.col("source_file") == f), rat.where("false")
+    seed = Warehouse.read(spark, sf001)
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.create_tables(seed)
+    expected = replay(seed, cap_f, rat_f, TODAY)
+    # A first attempt stopped while staging: some output appended, no ledger entry.
+    expected.rejects.withColumn("attempt", F.lit("tag-1-stopped")).write.parquet(str(tmp_path / "wh" / "rejects_table"))
+    # A second attempt staged the batch and stopped before publishing it.
+    store.stage(replay(store.tables(), cap_f, rat_f, TODAY), _file_list(cap_f, rat_f), "tag-1")
+    assert store.current()[0] == 1
+    # The retry publishes the staged attempt and applies nothing again.
+    assert load_files(store, cap_f, rat_f, TODAY, batch_tag="tag-1") == 2
+    assert load_files(store, cap_f, rat_f, TODAY, batch_tag="tag-1") == 2
+    assert store.current()[0] == 2
+    assert _same(store.tables().beds, expected.beds)
+    assert _same(store.tables().hospitals, expected.hospitals)
+    assert store.applied_files().where(F.col("source_file") == f).count() == 1
+    assert store.rejects().count() == expected.rejects.count()
+    assert store.load_counts().count() == 2
+
+
 def test_strict_refuses_a_multi_week_file_before_writing(spark, sf001, tmp_path):
     cap, rat = _typed(spark, sf001)
     store = WarehouseStore(spark, str(tmp_path / "wh"))
