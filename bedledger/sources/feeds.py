@@ -241,10 +241,21 @@ def _land_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         "*",
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_order"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
-    w = Window.partitionBy("source_file").orderBy("_order")
-    return with_file.withColumn("line_no", F.row_number().over(w).cast("long")).drop("_order")
+    # A line's number is the count of lines in earlier splits of its file plus
+    # its place in its own split. A split is read in order by one task, so the
+    # ids of its lines are consecutive. Only the per-split counts (one row per
+    # split) meet in a window; no file is gathered into one task.
+    splits = with_file.groupBy("source_file", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("source_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = with_file.join(splits, ["source_file", "_block"])
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long")
+    return numbered.select(*raw.columns, "source_file", "received_at", line_no.alias("line_no"))
 
 
 def read_capacity_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

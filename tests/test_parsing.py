@@ -144,3 +144,21 @@ def test_missing_header_is_an_error(spark, tmp_path):
     path.write_text(HEADER.replace(",zip", "") + "\n")
     with pytest.raises(MissingColumnsError):
         typed_capacity_feed(read_capacity_csv(spark, str(path)))
+
+
+def test_csv_line_numbers_follow_file_order_across_splits(spark, tmp_path):
+    # Made-up files large enough to be read in many small splits.
+    for name, n in (("a.csv", 3000), ("b.csv", 1700)):
+        rows = "\n".join(f"{i},{name}-{i}" for i in range(1, n + 1))
+        (tmp_path / name).write_text("expected,text\n" + rows + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        landed = read_capacity_csv(spark, str(tmp_path), multiline=False)
+        assert landed.rdd.getNumPartitions() > 4
+        got = [(r["source_file"], int(r["expected"]), r["line_no"]) for r in landed.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 4700
+    assert all(expected == line_no for _, expected, line_no in got)
+    assert sorted({f for f, _, _ in got}) == ["a.csv", "b.csv"]
