@@ -11,17 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bedledger.llm import main_text, maxent
 from bedledger.llm.byte_pairs import read_ranks, with_decoded, with_token_ids
 from bedledger.llm.common import in_fold
 from bedledger.llm.decontamination import leaks
 from bedledger.llm.language import train, with_language
 from bedledger.llm.near_duplicates import duplicate_classes
 from bedledger.llm.quality import with_quality
+from bedledger.llm.resharding import reshard
 from bedledger.llm.token_counts import with_token_counts
 
 RANKS, TOKENIZER = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
 #: Tokens that fit one model context.
 TOKEN_LIMIT = 512
+SHARDS = 24
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +78,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold("doc_id", 4, 2)
     out = with_language(docs.drop("lang"), train(docs.where(~held_out)))
     return out.select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 5, 1)
+    scores = maxent.with_scores(docs, maxent.train(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = main_text.with_main_text(pages, main_text.train(pages)).drop("html")
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of near equal bytes.
+
+    The present shards are the table's files: the first 24 by name keep their
+    number, the rows of all others are dealt out."""
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.col("_metadata.file_path").alias("file"),
+    )
+    files = [r.file for r in docs.select("file").distinct().orderBy("file").limit(SHARDS).collect()]
+    number = F.array_position(F.array(*map(F.lit, files)).cast("array<string>"), F.col("file")) - 1
+    docs = docs.withColumn("old_shard", F.when(number >= 0, number).otherwise(SHARDS).cast("int"))
+    places = reshard(docs, SHARDS).select("doc_id", "shard", "slot")
+    return docs.join(places, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+    )
