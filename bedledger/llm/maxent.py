@@ -78,6 +78,10 @@ class ClassModel:
     log_mass: np.ndarray
     weights: np.ndarray = field(default_factory=lambda: np.zeros((FEATURES, CLASSES), np.float32))
 
+    @property
+    def prior(self) -> np.ndarray:
+        return (self.log_mass * np.log(10)).astype(np.float32)
+
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """A number per word: its own if common, else one that names its group."""
         n, group = len(self.common), self.group
@@ -94,15 +98,19 @@ class ClassModel:
         back = [np.where(age >= k, np.roll(numbers, k), -1).astype(np.uint64) + np.uint64(2) for k in (1, 2, 3)]
         pair = back[0] * np.uint64(0x9E3779B97F4A7C15) + back[1]
         kinds = [f * np.uint64(4) + np.uint64(k) for k, f in enumerate((back[0], pair, back[1], back[2]))]
-        return np.stack([mix64(mix64(f)) % np.uint64(FEATURES) for f in kinds], 1).astype(np.int64)
+        return np.stack([mix64(f) % np.uint64(FEATURES) for f in kinds], 1).astype(np.int64)
 
 
-def _softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[features[:, 0]]
+def _softmax(weights: np.ndarray, features: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Class probabilities: the classes' shares of all words, bent by the features."""
+    z = weights.take(features[:, 0], 0)
+    z += prior
     for k in range(1, features.shape[1]):
-        z = z + weights[features[:, k]]
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    return z / z.sum(axis=1, keepdims=True)
+        z += weights.take(features[:, k], 0)
+    z -= z.max(axis=1, keepdims=True)
+    np.exp(z, out=z)
+    z /= z.sum(axis=1, keepdims=True)
+    return z
 
 
 def _positions(model: ClassModel, texts: list[str | None]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
@@ -124,13 +132,16 @@ def _train_task(model: ClassModel, batches: Iterator[pa.RecordBatch]) -> Iterato
             target = model.classes(numbers)
             for a in range(0, len(target), STEP_TOKENS):
                 own, right = features[a : a + STEP_TOKENS], target[a : a + STEP_TOKENS]
-                slope = -_softmax(weights, own)
+                slope = -_softmax(weights, own, model.prior)
                 slope[np.arange(len(right)), right] += 1
                 for column in own.T:
                     order = np.argsort(column)
-                    rows, at, n = np.unique(column[order], return_index=True, return_counts=True)
+                    ordered = column[order]
+                    at = np.flatnonzero(np.diff(ordered, prepend=-1))
+                    rows, n = ordered[at], np.diff(at, append=len(order))
                     seen[rows] += n
-                    weights[rows] += RATE * np.add.reduceat(slope[order], at) / np.sqrt(n * seen[rows])[:, None]
+                    rate = (RATE / np.sqrt(n * seen[rows])).astype(np.float32)
+                    weights[rows] += np.add.reduceat(slope.take(order, 0), at) * rate[:, None]
     rows = np.flatnonzero(seen)
     columns = [pa.array(rows), pa.array(seen[rows].astype(float))]
     yield pa.record_batch([*columns, *(pa.array((w * seen[rows]).astype(float)) for w in weights[rows].T)], ["row", "seen", *WEIGHTS])
@@ -202,7 +213,7 @@ def score_texts(model: ClassModel, texts: list[str | None]) -> list[dict]:
     right, common = model.classes(numbers), numbers < len(model.common)
     log_class = np.concatenate(
         [
-            np.log10(np.maximum(_softmax(model.weights, features[a : a + STEP_TOKENS])[np.arange(len(c)), c], 1e-30))
+            np.log10(np.maximum(_softmax(model.weights, features[a : a + STEP_TOKENS], model.prior)[np.arange(len(c)), c], 1e-30))
             for a in range(0, len(right), STEP_TOKENS)
             for c in [right[a : a + STEP_TOKENS]]
         ]
