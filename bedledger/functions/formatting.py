@@ -49,11 +49,17 @@ def float_text(x: Column) -> Column:
     return F.when(s.contains("E"), rewritten).otherwise(s)
 
 
+def coordinate_text(x: Column) -> Column:
+    """A coordinate as plain digits: the point parser reads no exponents."""
+    tiny = (x != 0) & (F.abs(x) < 0.0001)
+    return F.when(tiny, F.regexp_replace(fixed_six(x), "0+$", "")).otherwise(float_text(x))
+
+
 def point_text(long: Column, lat: Column) -> Column:
     """``POINT (long lat)`` as the capacity feed writes it; ``NA`` if either is NULL."""
     return F.when(
         long.isNotNull() & lat.isNotNull(),
-        F.concat(F.lit("POINT ("), float_text(long), F.lit(" "), float_text(lat), F.lit(")")),
+        F.concat(F.lit("POINT ("), coordinate_text(long), F.lit(" "), coordinate_text(lat), F.lit(")")),
     ).otherwise(F.lit("NA"))
 
 

@@ -44,16 +44,17 @@ CAPACITY_NULL_TOKENS = COMMON_NULL_TOKENS + (SUPPRESSED_SENTINEL,)
 # The rating feed writes this text for facilities without a value.
 RATING_NULL_TOKENS = COMMON_NULL_TOKENS + ("Not Available",)
 
-# A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
-POINT_PATTERN = r"^POINT \(([+-]?[0-9]+(?:\.[0-9]+)?) ([+-]?[0-9]+(?:\.[0-9]+)?)\)$"
+# A plain decimal number: optional sign, digits, optional point and digits. The
+# patterns end in \z because $ would let a line break follow.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
+POINT_PATTERN = r"^POINT \(([+-]?[0-9]+(?:\.[0-9]+)?) ([+-]?[0-9]+(?:\.[0-9]+)?)\)\z"
 
 # Accepted spellings of a date, as (shape, pattern) pairs.
 DATE_FORMATS = (
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
-    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z", "yyyy/M/d"),
+    (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
 )
 
 YES_WORDS = ("yes", "y", "true")
@@ -66,8 +67,10 @@ def null_tokens(c: Column, tokens: tuple[str, ...]) -> Column:
 
 
 def is_sentinel_number(c: Column) -> Column:
-    """True where the text is a plain number equal to the suppression sentinel."""
-    return c.rlike(PLAIN_DECIMAL) & (c.try_cast(MEASURE_TYPE) == F.lit(-999999))
+    """True where the text is a plain number that equals the suppression
+    sentinel exactly. Decided on the text, so a number too large for its type
+    or one that only rounds to the sentinel is not taken for it."""
+    return c.rlike(r"^-0*999999(\.0+)?\z")
 
 
 def capacity_number_text(c: Column) -> Column:

@@ -104,15 +104,14 @@ def duplicate_keys_in_file(typed_capacity: DataFrame) -> DataFrame:
 
 def new_facility_keys(typed_capacity: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Facility keys of the capacity feed that the stored dimension lacks,
-    compared as exact text, with where they first appear."""
-    unknown = typed_capacity.where(F.col("hospital_pk").isNotNull()).join(
-        hospitals.select("hospital_pk"), "hospital_pk", "left_anti"
-    )
-    return unknown.groupBy("hospital_pk").agg(
+    compared as exact text, with where they first appear. Lines are reduced to
+    one row per key before the join, so a key with many lines joins once."""
+    keys = typed_capacity.where(F.col("hospital_pk").isNotNull()).groupBy("hospital_pk").agg(
         F.min_by("source_file", line_order()).alias("first_file"),
         F.min("collection_week").alias("first_week"),
         F.count(F.lit(1)).alias("n_lines"),
     )
+    return keys.join(hospitals.select("hospital_pk"), "hospital_pk", "left_anti")
 
 
 def late_files(typed_capacity: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:

@@ -69,6 +69,10 @@ class MultiWeekFileError(ValueError):
     """A capacity file carries other than exactly one week."""
 
 
+class LostLedgerError(RuntimeError):
+    """A warehouse folder holds tables without the ledger that describes them."""
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """The session's checkpoint folder; ``fallback`` is set only if none is configured."""
     current = spark.sparkContext.getCheckpointDir()
@@ -99,7 +103,9 @@ class WarehouseStore:
     def ledger(self) -> DataFrame:
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).json(self.ledger_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def _published(self) -> DataFrame:
@@ -124,15 +130,32 @@ class WarehouseStore:
         return Warehouse.read(self.spark, self.tables_root)
 
     def create_tables(self, seed: Warehouse | None = None) -> None:
-        """Publish ``seed`` (or empty tables) as version 1 unless a version exists."""
+        """Publish ``seed`` (or empty tables) as version 1 unless a version exists.
+
+        The ledger first notes the start, so a creation that stopped half way
+        is done again, while tables whose ledger was lost are left alone."""
         if self.current()[1] is not None:
             return
+        if self.ledger().isEmpty():
+            if self._holds_tables():
+                raise LostLedgerError(f"{self.tables_root} holds tables but {self.ledger_path} is missing; restore it or use another folder")
+            self._append_ledger(0, self.tables_root, [], "created", "creating", "created")
         seed = seed or Warehouse(*[empty_table(self.spark, t) for t in TABLES])
         seed.hospitals.write.mode("overwrite").parquet(table_path(self.tables_root, "hospitals"))
         _write_beds(seed.beds, table_path(self.tables_root, "hospital_beds"), "overwrite")
         seed.quality.write.mode("overwrite").parquet(table_path(self.tables_root, "hospital_quality"))
         self._append_ledger(1, self.tables_root, [], "created", PUBLISHED, "created")
 
+    def _holds_tables(self) -> bool:
+        for name in TABLES:
+            try:
+                self.spark.read.schema("hospital_pk string").parquet(table_path(self.tables_root, name))
+                return True
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return False
+
     def _append_ledger(
         self, version: int, folder: str, files: list[tuple], batch_tag: str, step: str, attempt: str
     ) -> None:

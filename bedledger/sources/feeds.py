@@ -15,6 +15,8 @@ each file in file order.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -228,8 +230,25 @@ def typed_rating_feed(feed: DataFrame) -> DataFrame:
 
 def _land_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """Read CSV files as text with file name, arrival time and 1-based line
-    number per file. Quoted commas, doubled quotes and, with ``multiline``,
-    line breaks inside quotes are kept."""
+    number per file, columns matched by header name across files. A column
+    that a file lacks is NULL for its lines."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    headers = firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    groups = [[unquote(f) for f in r["files"]] for r in headers.orderBy("header").collect()]
+    # Spark binds CSV columns by place, so only files with one header are read together.
+    parts = [_land_alike(spark, files, multiline) for files in groups] or [_land_alike(spark, path, multiline)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _land_alike(spark: SparkSession, path: str | list[str], multiline: bool) -> DataFrame:
+    """Read CSV files that share one header. Quoted commas, doubled quotes and,
+    with ``multiline``, line breaks inside quotes are kept."""
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')

@@ -162,3 +162,29 @@ def test_csv_line_numbers_follow_file_order_across_splits(spark, tmp_path):
     assert len(got) == 4700
     assert all(expected == line_no for _, expected, line_no in got)
     assert sorted({f for f, _, _ in got}) == ["a.csv", "b.csv"]
+
+
+@pytest.mark.parametrize("text", ["1000000000000", "12.5\n", "-1e5", "TBD"])
+def test_unreadable_measures_are_type_errors_not_missing(spark, text):
+    kept = one(spark, capacity_number_text, text)
+    assert kept == text and one(spark, parse_decimal, kept) is None
+
+
+def test_only_the_exact_sentinel_is_missing(spark):
+    assert one(spark, capacity_number_text, "-999999.0000001") == "-999999.0000001"
+    assert one(spark, parse_zip, "15213\n") is None and one(spark, parse_zip, "1234567890123") is None
+
+
+def test_small_coordinates_read_back(spark):
+    points = [(Decimal("0.000012"), Decimal("-0.000100")), (Decimal("-0.000001"), Decimal("0.000000")), (Decimal("-80.123456"), Decimal("40.000000"))]
+    df = spark.createDataFrame(points, "long decimal(18,6), lat decimal(18,6)").withColumn("text", point_text(F.col("long"), F.col("lat")))
+    for row in df.select("long", "lat", parse_long(F.col("text")), parse_lat(F.col("text"))).collect():
+        assert (row[0], row[1]) == (row[2], row[3])
+
+
+def test_csv_files_with_other_column_orders_load_in_one_read(spark, tmp_path):
+    # Made-up files: the same columns in two orders, one column in the second only.
+    (tmp_path / "a.csv").write_text("hospital_pk,city\n1,ERIE\n2,YORK\n")
+    (tmp_path / "b 2.csv").write_text("city,extra,hospital_pk\nREADING,x,3\n")
+    rows = read_capacity_csv(spark, str(tmp_path)).collect()
+    assert sorted((r["hospital_pk"], r["city"], r["extra"], r["line_no"]) for r in rows) == [("1", "ERIE", None, 1), ("2", "YORK", None, 2), ("3", "READING", "x", 1)]

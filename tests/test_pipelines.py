@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bedledger.plans.loads.pipelines import MultiWeekFileError, WarehouseStore, _file_list, backfill, load_files
+from bedledger.plans.loads.pipelines import LostLedgerError, MultiWeekFileError, WarehouseStore, _file_list, backfill, load_files
 from bedledger.plans.loads.replay import replay
 from bedledger.sources.feeds import typed_capacity_feed, typed_rating_feed
 from bedledger.sources.tables import Warehouse, read_landed
@@ -110,3 +110,11 @@ def test_backfill_stopped_and_restarted_equals_one_run(spark, sf001, tmp_path):
     applied = store.applied_files().where(F.col("source_file").isNotNull())
     assert applied.count() == applied.select("source_file").distinct().count() == len(first)
     assert _same(store.rejects(), whole.rejects)
+
+
+def test_tables_without_their_ledger_are_left_alone(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.create_tables()
+    (tmp_path / "wh" / "_ledger").rename(tmp_path / "elsewhere")
+    with pytest.raises(LostLedgerError):
+        store.create_tables()
