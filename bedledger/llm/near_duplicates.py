@@ -9,9 +9,11 @@ Jaccard similarity, at a cost that does not grow with the number of
 coordinates times the number of shingles.
 
 Signatures are cut into bands. Texts that agree in a whole band meet in a
-bucket; members are compared with two leaders of the bucket rather than with
-each other, so a bucket of any size gives links in proportion to its members.
-Links are checked on the exact shingle sets, and connected texts form a class.
+bucket. Members are first compared with the bucket's leader, the one that shares
+its bands with the most texts: the original of a group of copies. Members that
+are not connected by then are compared with all others of the bucket, block by
+block, so no similar pair of a bucket stays apart. Links are checked on the
+exact shingle sets, and connected texts form a class.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ COORDINATES = BANDS * BAND_ROWS
 #: Ranks are searched strip by strip; the first strips suit texts of thousands of shingles.
 FIRST_STRIPS = (0.0, 1 / 16, 1 / 4, 1.0, 4.0, 16.0)
 STRIP = 32.0
+#: Texts on each side of a block of comparisons.
+BLOCK_TEXTS = 256
 
 _BYTE = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D
@@ -146,26 +150,8 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def similar_pairs(texts: DataFrame, signatures: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(a, b) with a < b: texts that share a bucket as member and leader and
-    whose shingle sets have at least ``similarity``. ``signatures`` holds (id,
-    bands), ``texts`` (id, text)."""
-    members = signatures.select("id", F.explode("bands").alias("bucket"))
-    leaders = (
-        members.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    )
-    pairs = (
-        members.join(leaders, "bucket")
-        .select("id", F.explode(F.array("first", "last")).alias("leader"))
-        .where("id != leader")
-        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        .distinct()
-    )
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(
-        texts.join(wanted, "id", "left_semi").select("id", text_column(_shingle_sets, "array<int>")("text").alias("s"))
-    )
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have at least ``similarity``."""
     shared = F.size(F.array_intersect("sa", "sb"))
     return (
         pairs.join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
@@ -175,26 +161,116 @@ def similar_pairs(texts: DataFrame, signatures: DataFrame, similarity: float = S
     )
 
 
+def links_in_block(block: pa.Table, similarity: float = SIMILARITY) -> pa.Table:
+    """Links (a, b) that connect the texts of a block as all its similar pairs would.
+
+    Rows are (id, root, odd, row_side, s): texts of the row side are compared with
+    the others unless they have one root already. Odd texts lie on both sides
+    and meet once."""
+    ids, roots, odd, side = (block[c].to_numpy().copy() for c in ("id", "root", "odd", "row_side"))
+    sets = block["s"].combine_chunks()
+    lengths = sets.value_lengths().to_numpy()
+    _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    ends = np.cumsum(lengths)
+    others = np.flatnonzero(~side)
+    links = []
+    if len(others):
+        other_codes = codes[np.repeat(~side, lengths)]
+        starts = np.cumsum(lengths[others]) - lengths[others]
+        marked = np.zeros(codes.max() + 1, bool)
+        for i in np.flatnonzero(side):
+            open_ = (roots[others] != roots[i]) & (~odd[others] | (ids[others] > ids[i]))
+            open_ &= np.minimum(lengths[others], lengths[i]) >= similarity * np.maximum(lengths[others], lengths[i])
+            if not open_.any():
+                continue
+            own = codes[ends[i] - lengths[i] : ends[i]]
+            marked[own] = True
+            shared = np.add.reduceat(marked[other_codes], starts, dtype=np.int64)
+            marked[own] = False
+            for j in others[open_ & (shared >= similarity * (lengths[others] + lengths[i] - shared))]:
+                if roots[j] != roots[i]:
+                    links.append((ids[i], ids[j]))
+                    roots[roots == roots[j]] = roots[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """(bucket, row_block, block, row_side, id, root, odd): the comparisons that
+    ``members`` (bucket, id, root) of more than one root still need.
+
+    Texts outside the bucket's most frequent root are odd and meet all members.
+    Both sides are dealt into blocks, so a task's work does not grow with the bucket."""
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    buckets = (
+        groups.groupBy("bucket")
+        .agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
+        .where("all > main.n")
+        .select(
+            "bucket",
+            F.col("main.root").alias("main"),
+            F.ceil((F.col("all") - F.col("main.n")) / BLOCK_TEXTS).cast("int").alias("row_blocks"),
+            F.ceil(F.col("all") / BLOCK_TEXTS).cast("int").alias("blocks"),
+        )
+    )
+    members = members.join(buckets, "bucket").withColumn("odd", F.col("root") != F.col("main"))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["id", "root", "odd"]
+    rows = members.where("odd").select("bucket", dealt("row_blocks").alias("row_block"), every("blocks").alias("block"), F.lit(True).alias("row_side"), *columns)
+    return rows.unionByName(members.select("bucket", every("row_blocks").alias("row_block"), dealt("blocks").alias("block"), F.lit(False).alias("row_side"), *columns))
+
+
+def similar_texts(texts: DataFrame, signatures: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(node, root) as ``connected`` gives it for all pairs of texts that share a
+    bucket and whose shingle sets have at least ``similarity``. ``signatures``
+    holds (id, copy, bands) and ``texts`` (copy, text), where ``copy`` names a
+    text and may repeat in ``texts`` only."""
+    members = signatures.select("id", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(sizes, "bucket"))
+    scores = members.groupBy("id").agg(F.sum("n").alias("score"))
+    leaders = members.join(scores, "id").groupBy("bucket").agg(F.max(F.struct("score", "id"))["id"].alias("leader"))
+    others = materialize(members.join(leaders, "bucket").where("id != leader").select("bucket", "id", "leader", "n"))
+    pairs = others.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+
+    wanted = signatures.join(scores, "id", "left_semi").select("id", "copy")
+    found = texts.join(wanted, "copy").select("id", "text").dropDuplicates(["id"])
+    sets = materialize(found.select("id", text_column(_shingle_sets, "array<int>")("text").alias("s")))
+    roots = connected(_verified(pairs, sets, similarity))
+
+    rest = others.where("n > 2").join(roots.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    blocks = _blocks(materialize(rest)).join(sets, "id")
+    links = blocks.groupBy("bucket", "row_block", "block").applyInArrow(lambda block: links_in_block(block, similarity), "a long, b long")
+    links = materialize(links)
+    if links.isEmpty():
+        return roots
+    return connected(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (``key``, ``class_id``) per document; ``class_id`` is the
     smallest key of its class, so a document without duplicates has its own.
 
     Equal texts are one class and take part in the search once. Texts without
     words are duplicates of equal texts only, NULL texts of nothing. Rows that
-    repeat a key give one row each. ``key`` is an integer column."""
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    repeat a key or have none give one row each; only a class without any key
+    has a NULL ``class_id``. ``key`` is an integer column."""
+    bands = text_column(lambda part: [band_keys(t) for t in part], "array<bigint>")
     keyed = materialize(
-        rows.where("text IS NOT NULL").select(
-            "id", F.md5("text").alias("copy"), text_column(lambda part: [band_keys(t) for t in part], "array<bigint>")("text").alias("bands")
+        docs.select(F.col(key).alias("key"), F.col(text).alias("text")).select(
+            "key", F.monotonically_increasing_id().alias("id"), F.md5("text").alias("copy"), bands("text").alias("bands")
         )
     )
-    firsts = keyed.groupBy("copy").agg(F.min("id").alias("first"))
-    copies = keyed.select("id", "copy").join(firsts, "copy").select("id", "first")
-    signatures = keyed.where("bands IS NOT NULL").join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    roots = connected(similar_pairs(rows, signatures))
-    classes = copies.join(roots.withColumnRenamed("node", "first"), "first", "left").select("id", F.coalesce("root", "first").alias("root"))
-    alone = rows.where("text IS NULL").select("id", F.col("id").alias("root"))
-    return classes.unionByName(alone).select(F.col("id").alias(key), F.col("root").alias("class_id"))
+    firsts = keyed.where("copy IS NOT NULL").groupBy("copy").agg(F.min("id").alias("first"), F.min("key").alias("least"))
+    signatures = keyed.where("bands IS NOT NULL").join(firsts.select(F.col("first").alias("id")), "id", "left_semi").select("id", "copy", "bands")
+    texts = docs.select(F.md5(text).alias("copy"), F.col(text).alias("text"))
+    roots = similar_texts(texts, signatures)
+    linked = roots.select("root", F.col("node").alias("first")).unionByName(roots.select("root", F.col("root").alias("first")).distinct())
+    linked = materialize(linked.join(firsts, "first").select("root", "first", "copy", "least"))
+    names = linked.groupBy("root").agg(F.min("least").alias("name"))
+    classes = firsts.join(linked.join(names, "root").select("copy", "name"), "copy", "left").select("copy", F.coalesce("name", "least").alias("class_id"))
+    alone = keyed.where("copy IS NULL").select("key", F.col("key").alias("class_id"))
+    return keyed.join(classes, "copy").select("key", "class_id").unionByName(alone).withColumnRenamed("key", key)
 
 
 def one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -96,6 +96,33 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert found == {k: top(k) for k in root}
 
 
+def test_copies_of_an_original_in_the_middle_are_one_class(spark):
+    draw = random.Random(9)
+    base = [f"w{k}" for k in range(400)]
+
+    def copy() -> str:
+        edited = list(base)
+        for k in draw.sample(range(0, 400, 5), 7):
+            edited[k] = f"x{draw.random()}"
+        return " ".join(edited)
+
+    texts = [copy() for _ in range(150)] + [" ".join(base)] + [copy() for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.duplicate_classes(docs).collect()} == {0}
+
+
+def test_blocks_link_all_similar_texts(spark, monkeypatch):
+    draw = random.Random(10)
+    chain = [set(range(k * 10, k * 10 + 100)) for k in range(40)]
+    loose = [set(draw.sample(range(10_000, 90_000), 100)) for _ in range(20)]
+    sets = dict(enumerate(chain + loose))
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    members = spark.createDataFrame([(1, k, k) for k in sets], "bucket long, id long, root long")
+    blocks = near_duplicates._blocks(members).join(spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "id long, s array<int>"), "id")
+    links = blocks.groupBy("bucket", "row_block", "block").applyInArrow(lambda block: near_duplicates.links_in_block(block), "a long, b long")
+    assert {(r.node, r.root) for r in near_duplicates.connected(links).collect()} == {(k, 0) for k in range(1, 40)}
+
+
 def test_signatures_agree_as_often_as_weighted_sets_do():
     import numpy as np
 
