@@ -235,14 +235,14 @@ def with_scores(docs: DataFrame, scorer: LanguageScorer, key: str = "doc_id", te
 
     ``score`` is the log10 probability of the whole text under the model,
     ``base_score`` that under word counts alone, smoothed by half a count. A
-    NULL or empty text is its end alone. ``key`` is unique."""
+    NULL or empty text is its end alone. ``key`` may be NULL or repeat."""
     shared = docs.sparkSession.sparkContext.broadcast(scorer.model)
     column = text_column(lambda texts: score_texts(shared.value, texts), SCORES)
-    parts = materialize(docs.select(key, column(text).alias("s")).select(key, "s.*"))
-    rare = parts.select(key, F.explode("rare").alias("r")).select(key, "r.word", F.col("r.n").alias("times"))
+    parts = materialize(docs.select(key, column(text).alias("s")).select(key, "s.*", F.monotonically_increasing_id().alias("_row")))
+    rare = parts.select("_row", F.explode("rare").alias("r")).select("_row", "r.word", F.col("r.n").alias("times"))
     found = (
         rare.join(scorer.counts.select("word", "n"), "word", "left")
-        .groupBy(key)
+        .groupBy("_row")
         .agg(
             F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"),
@@ -250,7 +250,7 @@ def with_scores(docs: DataFrame, scorer: LanguageScorer, key: str = "doc_id", te
     )
     all_counts = F.col("counts") + F.coalesce("more", F.lit(0.0))
     base = F.log10(F.lit(scorer.train_tokens + 0.5 * (scorer.train_words + 1)))
-    return parts.drop("rare").join(found, key, "left").select(
+    return parts.drop("rare").join(found, "_row", "left").select(
         key,
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

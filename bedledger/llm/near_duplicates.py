@@ -18,6 +18,7 @@ exact shingle sets, and connected texts form a class.
 
 from __future__ import annotations
 
+import uuid
 from functools import cache
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.llm.common import materialize, mix64, text_column
+from bedledger.llm.common import materialize, mix64, shared_folder, text_column
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -274,7 +275,14 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 
 def one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose key names their class, with all their columns. Rows
-    that repeat a key stay or go together."""
-    kept = duplicate_classes(docs, key, text).where(F.col(key) == F.col("class_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """One document of each class, with all its columns: the one of smallest key,
+    or any if several have it. Documents without a key count like all others.
+
+    The documents are written to the shared folder with a row number each, as
+    keys may be NULL or repeat."""
+    folder = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "_row"))
+    kept = duplicate_classes(rows, "_row", text).join(rows.select("_row", key), "_row").groupBy("class_id").agg(first["_row"].alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -210,6 +210,19 @@ def test_language_model_counts_and_beats_word_counts(spark, odd_docs):
     assert maxent.with_scores(odd_docs, scorer).count() == len(ODD)
 
 
+def test_documents_without_or_with_repeated_ids_count_once_each(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "COMMON_WORDS", 0)
+    draw = random.Random(11)
+    texts = [" ".join(words(draw, 40)) for _ in range(6)]
+    ids = [None, None, 7, 7, 7, 8]
+    docs = spark.createDataFrame([*zip(ids, texts), (7, texts[5]), (None, texts[0]), (None, None)], "doc_id long, text string")
+    kept = near_duplicates.one_per_class(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [*zip(ids[:5], texts), (7, texts[5]), (None, None)]))
+    scorer = maxent.train(docs)
+    scores = maxent.with_scores(docs, scorer).collect()
+    assert len(scores) == 9 and all(r.n_known == r.n_tokens for r in scores)
+
+
 def test_empty_tables(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
