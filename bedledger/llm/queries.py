@@ -7,18 +7,19 @@ html). Tokenizer files lie in the folder named by TOKENIZER_DIR."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.llm import main_text, maxent
 from bedledger.llm.byte_pairs import read_ranks, with_decoded, with_token_ids
-from bedledger.llm.common import in_fold
+from bedledger.llm.common import in_fold, shared_folder
 from bedledger.llm.decontamination import leaks
 from bedledger.llm.language import train, with_language
 from bedledger.llm.near_duplicates import duplicate_classes
 from bedledger.llm.quality import with_quality
-from bedledger.llm.resharding import reshard
+from bedledger.llm.resharding import reshard_files
 from bedledger.llm.token_counts import with_token_counts
 
 RANKS, TOKENIZER = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
@@ -96,20 +97,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 24 shards of near equal bytes.
+    """Every document's place in 24 shards of near equal bytes, read from the rewritten shards.
 
     The present shards are the table's files: the first 24 by name keep their
     number, the rows of all others are dealt out."""
-    docs = _table(spark, folder, "documents").select(
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
+    docs = reshard_files(_table(spark, folder, "documents"), SHARDS, size, f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}")
+    return docs.select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        size.alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.col("_metadata.file_path").alias("file"),
-    )
-    files = [r.file for r in docs.select("file").distinct().orderBy("file").limit(SHARDS).collect()]
-    number = F.array_position(F.array(*map(F.lit, files)).cast("array<string>"), F.col("file")) - 1
-    docs = docs.withColumn("old_shard", F.when(number >= 0, number).otherwise(SHARDS).cast("int"))
-    places = reshard(docs, SHARDS).select("doc_id", "shard", "slot")
-    return docs.join(places, "doc_id").select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "old_shard",
     )

@@ -18,6 +18,8 @@ from bedledger.llm.common import materialize
 
 #: Rows of one old shard that are ordered in one task.
 BLOCK_ROWS = 20_000
+#: Rows of a new shard that one task writes.
+FILE_ROWS = 10_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -70,7 +72,9 @@ def _pick(old: Column, old_shards: int, values: list[list[int]]) -> Column:
     return F.get(F.array(*[F.array(*map(F.lit, values[i])) for i in range(old_shards)]), old)
 
 
-def reshard(docs: DataFrame, shards: int, old: str = "old_shard", key: str = "doc_id", size: str = "size") -> DataFrame:
+def reshard(
+    docs: DataFrame, shards: int, old: str = "old_shard", key: str = "doc_id", size: str = "size", block: Column | None = None
+) -> DataFrame:
     """(``key``, ``size``, ``old``, shard, slot) for every row of ``docs``.
 
     New shards have near equal sizes: each cut between two of them falls within
@@ -78,19 +82,21 @@ def reshard(docs: DataFrame, shards: int, old: str = "old_shard", key: str = "do
     a shard that no longer exists (``shards`` or above, or NULL) form one pool.
     ``slot`` numbers the rows of a new shard from 0 without gaps. Rows are put
     in order block by block, so no task holds a whole shard. A NULL size counts
-    as 0; rows that repeat a key each get a place. An empty table stays empty."""
+    as 0; rows that repeat a key each get a place. An empty table stays empty.
+    ``block`` deals the rows into blocks that follow each other in its order,
+    by default into random ones."""
     pool = F.least(F.coalesce(F.col(old), F.lit(shards)), F.lit(shards)).cast("int")
-    rows = materialize(docs.select(key, F.coalesce(size, F.lit(0)).cast("long").alias(size), F.col(old), pool.alias("_from")))
+    given = [] if block is None else [block.alias("_block")]
+    rows = materialize(docs.select(key, F.coalesce(size, F.lit(0)).cast("long").alias(size), F.col(old), pool.alias("_from"), *given))
     totals = {r["_from"]: r for r in rows.groupBy("_from").agg(F.sum(size).alias("bytes"), F.count("*").alias("n")).collect()}
     supply = [totals[i]["bytes"] if i in totals else 0 for i in range(shards + 1)]
     cost = [[int(i != j) for j in range(shards)] for i in range(shards + 1)]
     flow = cheapest_flow(supply, even_capacities(sum(supply), shards), cost)
     starts = [list(accumulate(amounts, initial=0))[:-1] for amounts in flow]
     # A shard may get nothing from here: its start equals the next one's and is passed over.
-    blocks = max((r["n"] for r in totals.values()), default=0) // BLOCK_ROWS + 1
-
-    block = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-    rows = rows.withColumn("_block", block)
+    if block is None:
+        blocks = max((r["n"] for r in totals.values()), default=0) // BLOCK_ROWS + 1
+        rows = rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
     before = Window.partitionBy("_from").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("_from", "_block").agg(F.sum(size).alias("bytes")).select(
         "_from", "_block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("_offset")
@@ -109,12 +115,55 @@ def reshard(docs: DataFrame, shards: int, old: str = "old_shard", key: str = "do
     return placed.join(firsts, ["shard", "_from", "_block"]).select(key, size, old, "shard", (F.col("_first") + nth).cast("long").alias("slot"))
 
 
+def affected_shards(places: DataFrame, old: str = "old_shard") -> list[int]:
+    """Numbers of the shards that gain or lose rows."""
+    moved = places.where(~F.col(old).eqNullSafe(F.col("shard")))
+    return sorted({r[0] for r in moved.select(F.explode(F.array(old, "shard"))).distinct().collect() if r[0] is not None})
+
+
+def write_shards(rows: DataFrame, folder: str) -> None:
+    """Write ``rows``, which have a shard and a slot, to one subfolder ``shard=N``
+    each. A task writes a range of slots, so none holds a whole shard."""
+    part = F.floor(F.col("slot") / FILE_ROWS)
+    rows.withColumn("_part", part).repartition("shard", "_part").sortWithinPartitions("shard", "slot").drop("_part").write.partitionBy("shard").parquet(folder)
+
+
 def rewrite_affected(docs: DataFrame, places: DataFrame, folder: str, old: str = "old_shard", key: str = "doc_id") -> list[int]:
     """Write the shards that gain or lose rows to ``folder``, one subfolder
     ``shard=N`` each, and return their numbers. Shards that keep exactly their
-    rows are neither read nor written."""
-    moved = places.where(~F.col(old).eqNullSafe(F.col("shard")))
-    affected = sorted({r[0] for r in moved.select(F.explode(F.array(old, "shard"))).distinct().collect() if r[0] is not None})
-    rows = docs.drop("shard", "slot", old).join(places.where(F.col("shard").isin(affected)).select(key, "shard", "slot"), key)
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    rows are not written. ``key`` is unique and never NULL; ``reshard_files``
+    does without a key."""
+    affected = affected_shards(places, old)
+    write_shards(docs.drop("shard", "slot", old).join(places.where(F.col("shard").isin(affected)).select(key, "shard", "slot"), key), folder)
     return affected
+
+
+def reshard_files(docs: DataFrame, shards: int, size: Column, folder: str) -> DataFrame:
+    """The rows of ``docs``, a table of Parquet files, with old_shard, shard and slot, read
+    back from ``shards`` shards of near equal ``size``.
+
+    The first files by name are the present shards, the rows of all others are
+    dealt out. Affected shards are written to ``folder``; the others are read
+    where they are, in the order of their rows. A file's rows that go to one shard
+    follow each other, so a short list of row ranges says where each row goes and
+    rows need no key: NULL and repeated ids stay as they are."""
+    columns = docs.columns
+    docs = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = [r[0] for r in docs.select("_file").distinct().orderBy("_file").limit(shards).collect()]
+    number = F.array_position(F.array(*map(F.lit, files)).cast("array<string>"), F.col("_file")) - 1
+    docs = docs.withColumn("old_shard", F.when(number >= 0, number).otherwise(shards).cast("int"))
+    at = docs.select(F.struct("_file", "_row").alias("at"), "old_shard", size.cast("long").alias("size"))
+    block = F.struct(F.col("at._file").alias("file"), F.floor(F.col("at._row") / BLOCK_ROWS).alias("nth"))
+    places = materialize(reshard(at, shards, key="at", block=block))
+    affected = affected_shards(places)
+    ranges = places.groupBy(F.col("at._file").alias("_file"), "shard").agg(
+        F.min("at._row").alias("_first"), F.max("at._row").alias("_last"), F.min("slot").alias("_slot")
+    )
+    inside = (F.col("d._file") == F.col("r._file")) & F.col("d._row").between(F.col("r._first"), F.col("r._last"))
+    moved = docs.alias("d").join(F.broadcast(ranges.where(F.col("shard").isin(affected))).alias("r"), inside)
+    slot = (F.col("_slot") + F.col("_row") - F.col("_first")).alias("slot")
+    moved = moved.select(*[F.col(f"d.`{c}`") for c in columns], "old_shard", "shard", slot)
+    write_shards(moved, folder)
+    written = docs.sparkSession.read.schema(moved.schema).parquet(folder)
+    kept = docs.where((F.col("old_shard") < shards) & ~F.col("old_shard").isin(affected))
+    return written.unionByName(kept.select(*columns, "old_shard", F.col("old_shard").alias("shard"), F.col("_row").alias("slot")))

@@ -58,6 +58,21 @@ def test_only_affected_shards_are_written(spark, tmp_path):
     assert {r.text for r in spark.read.parquet(str(tmp_path / "new")).collect()} == {f"t{k}" for k in range(1, 40, 2)} | {"t99"}
 
 
+def test_rows_move_whole_without_a_key(spark, tmp_path):
+    rows = [(None if k % 5 == 0 else k // 3, f"text {k}" if k % 7 else None) for k in range(400)]
+    for name, part in (("a", rows[:300]), ("b", rows[300:330]), ("c", rows[330:])):
+        spark.createDataFrame(part, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs" / f"file={name}"))
+    docs = spark.read.parquet(str(tmp_path / "docs")).drop("file")
+    found = resharding.reshard_files(docs, 2, F.lit(10), str(tmp_path / "new")).collect()
+    assert sorted(map(str, ((r.doc_id, r.text) for r in found))) == sorted(map(str, rows))
+    for shard in (0, 1):
+        assert sorted(r.slot for r in found if r.shard == shard) == list(range(200))
+    assert spark.read.parquet(str(tmp_path / "new")).count() == 400
+    still = resharding.reshard_files(spark.read.parquet(str(tmp_path / "docs" / "file=a")), 1, F.lit(10), str(tmp_path / "none"))
+    assert [r.slot for r in still.orderBy("slot").collect()] == list(range(300)) and not list((tmp_path / "none").glob("shard=*"))
+    assert resharding.reshard_files(docs.where("false"), 2, F.lit(10), str(tmp_path / "empty")).count() == 0
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = dt.datetime(2024, 1, 1)
     a, b = "http://www.Site.example/p/?utm_source=x#top", "https://site.example/p"
