@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedledger.llm import main_text, maxent
-from bedledger.llm.byte_pairs import read_ranks, with_decoded, with_token_ids
+from bedledger.llm.byte_pairs import read_ranks, with_round_trip
 from bedledger.llm.common import in_fold, shared_folder
 from bedledger.llm.decontamination import leaks
 from bedledger.llm.language import train, with_language
@@ -38,8 +38,7 @@ def _tokenizer_file(name: str) -> str:
 
 def digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token count of each document and digests of its ids and of the bytes decoded from them."""
-    encoded = with_decoded(with_token_ids(docs.select("doc_id", "text"), ranks), ranks)
-    return encoded.select(
+    return with_round_trip(docs.select("doc_id", "text"), ranks).select("doc_id", "coded.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -46,6 +46,14 @@ def test_token_ids_equal_the_library_and_decode_back(spark, odd_docs, ranks):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_encoding_and_decoding_in_one_step_equals_both_steps(spark, odd_docs, ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_BYTES", 1_000)
+    steps = byte_pairs.with_decoded(byte_pairs.with_token_ids(odd_docs, ranks), ranks).select("doc_id", "token_ids", "decoded")
+    once = byte_pairs.with_round_trip(odd_docs, ranks).select("doc_id", "coded.*")
+    assert once.columns == steps.columns
+    assert sorted(once.collect()) == sorted(steps.collect())
+
+
 def test_folded_merges_equal_merges_in_python(spark, ranks):
     draw = random.Random(1)
     texts = [f" {w}" for w in words(draw, 60)] + ["é", "\n\n", "a"]
