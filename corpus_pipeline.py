@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedledger.llm.byte_pairs import read_ranks, with_decoded, with_token_ids
+from bedledger.llm.byte_pairs import read_ranks, with_round_trip
 from bedledger.llm.common import shared_folder
 from bedledger.llm.decontamination import without_leaks
 from bedledger.llm.language import UNDETERMINED, train, with_language
@@ -43,9 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether decoding them gives the text back."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = with_decoded(with_token_ids(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    return encoded.withColumn("round_trip", same).drop("decoded", "text")
+    same = F.col("_coded.decoded") == F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    coded = with_round_trip(docs, ranks, to="_coded")
+    return coded.withColumns({"token_ids": F.col("_coded.token_ids"), "round_trip": same}).drop("_coded", "text")
 
 
 STAGES = [
