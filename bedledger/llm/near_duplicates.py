@@ -49,8 +49,8 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full((1 << bits) - 1, base, np.uint64)]), dtype=np.uint64)
 
 
-def shingles(text: str) -> np.ndarray:
-    """Distinct 64-bit hashes of all five-word windows. A shorter text is one
+def shingles(text: str, words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Distinct 64-bit hashes of all windows of ``words`` words, in ascending order. A shorter text is one
     shingle of all its words, a text without words has none."""
     raw = b" ".join(text.encode().split())
     if not raw:
@@ -61,7 +61,7 @@ def shingles(text: str) -> np.ndarray:
     space = np.flatnonzero(b == 32)
     starts = np.concatenate([[0], space + 1])
     ends = np.concatenate([space, [len(b)]])
-    last = min(SHINGLE_WORDS, len(starts)) - 1
+    last = min(words, len(starts)) - 1
     starts, ends = starts[: len(starts) - last], ends[last:]
     window = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), bits)[starts]
     return np.unique(mix64(window))

@@ -20,6 +20,7 @@ from bedledger.llm.language import train, with_language
 from bedledger.llm.near_duplicates import duplicate_classes
 from bedledger.llm.quality import with_quality
 from bedledger.llm.resharding import reshard_files
+from bedledger.llm.similarity_join import similar_components
 from bedledger.llm.token_counts import with_token_counts
 
 RANKS, TOKENIZER = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
@@ -72,6 +73,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_classes(_table(spark, folder, "documents"))
 
 
+def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document under links of similar shingle sets."""
+    return similar_components(_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model of three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
