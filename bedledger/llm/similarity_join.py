@@ -42,6 +42,8 @@ RANGES = 16
 #: Leaders are chosen anew while comparing the unconnected texts pair by pair
 #: would take more than this many pairs per text that meets another.
 PAIRS_PER_MEMBER, LEADER_ROUNDS = 8, 4
+#: Rows of a table of row numbers that is broadcast; larger ones are joined by shuffling.
+BROADCAST_ROWS = 500_000
 #: Parts into which the pairs of one text, or the texts of one shingle, are split,
 #: and texts of a shingle for which one part is enough.
 PARTS, PART_TEXTS = 64, 1_000
@@ -120,23 +122,34 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & (behind >= _least_shared(x + y, percent))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) whose sets (row, ranges, s) have at least ``percent`` percent in common.
+def _if_small(df: DataFrame) -> DataFrame:
+    """``df``, which is computed already, to be broadcast if it has few enough rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def alike_in_ranges(pairs: DataFrame, ranges: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter: pairs (a, b) whose counts by range (row, ranges) leave
+    room for the least number of common shingles."""
+    side = lambda row, counts: ranges.select(F.col("row").alias(row), F.col("ranges").alias(counts))
+    total = lambda counts: F.aggregate(counts, F.lit(0), lambda x, y: x + y)
+    common = total(F.zip_with("ra", "rb", lambda x, y: F.least(x, y)))
+    both = total(F.col("ra")) + total(F.col("rb"))
+    return pairs.join(side("a", "ra"), "a").join(side("b", "rb"), "b").where(common >= _least_shared(both, percent)).select("a", "b")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b) of ``texts`` (row, text) whose shingle sets have at least
+    ``percent`` percent in common.
 
     The pairs of one text are split into parts, as a leader may have very many."""
+    rows = materialize(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
+    sets = materialize(shingle_sets(texts.join(_if_small(rows), "row")))
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PARTS)))
-    left = sets.select(F.col("row").alias("a"), F.col("ranges").alias("ra"), F.col("s").alias("sa"))
-    right = sets.select(F.col("row").alias("b"), F.col("ranges").alias("rb"), F.col("s").alias("sb"))
-    right = pairs.select("b", "part").distinct().join(right, "b")
-    both = F.size("sa") + F.size("sb")
-    apart = F.aggregate(F.zip_with("ra", "rb", lambda x, y: F.abs(x - y)), F.lit(0), lambda x, y: x + y)
+    left = sets.select(F.col("row").alias("a"), F.col("s").alias("sa"))
+    right = pairs.select("b", "part").distinct().join(sets.select(F.col("row").alias("b"), F.col("s").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(left, "a").join(right, ["b", "part"])
-        .where(apart <= both - 2 * _least_shared(both, percent))
-        .where(100 * shared >= percent * (both - shared))
-        .select("a", "b")
-    )
+    similar = 100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)
+    return pairs.join(left, "a").join(right, ["b", "part"]).where(similar).select("a", "b")
 
 
 def _pair(other: str) -> list[Column]:
@@ -169,8 +182,7 @@ def links(found: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFra
     members = materialize(members.join(sizes, "shingle"))
     scores = members.groupBy("row").agg(F.sum("size").alias("score"))
     members = materialize(members.join(scores, "row").drop("size"))
-    wanted = found.select("row", "ranges").join(scores.select("row"), "row", "left_semi")
-    sets = materialize(shingle_sets(texts.join(wanted, "row")))
+    ranges = materialize(found.select("row", "ranges").join(scores.select("row"), "row", "left_semi"))
     n_members = members.count()
     roots, checked = None, None
     for attempt in range(LEADER_ROUNDS + 1):
@@ -193,10 +205,10 @@ def links(found: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFra
             new = new.join(checked, ["a", "b"], "left_anti")
         new = materialize(new)
         checked = new if checked is None else checked.unionByName(new)
-        found = materialize(verified(new, sets, percent))
-        if not found.isEmpty():
+        similar = materialize(verified(materialize(alike_in_ranges(new, ranges, percent)), texts, percent))
+        if not similar.isEmpty():
             known = [] if roots is None else [roots.select(F.col("node").alias("a"), F.col("root").alias("b"))]
-            roots = connected(reduce(DataFrame.unionByName, known, found))
+            roots = connected(reduce(DataFrame.unionByName, known, similar))
         if last:
             return roots
     return roots
@@ -219,7 +231,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Texts of equal sets take part once.
     same = materialize(found.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("key").alias("least")))
-    roots = links(found.join(same.select("row"), "row", "left_semi"), rows.select("row", "text"), percent)
+    roots = links(found.join(_if_small(same.select("row")), "row", "left_semi"), rows.select("row", "text"), percent)
 
     classes = same.select("digest", F.col("least").alias("component_id"))
     if roots is not None:
