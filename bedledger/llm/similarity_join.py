@@ -36,17 +36,19 @@ PERCENT = 85
 #: Shingles are counted in 2**COUNTER_BITS counters by hash, whatever the corpus. Shared
 #: counters can only change the order, which decides the work done, never the links.
 COUNTER_BITS = 20
+#: Ranges of hashes in which the suffix filter compares counts.
+RANGES = 32
 #: Pieces that the counters are summed in, and groups of tasks summed first.
 PIECES, TASK_GROUPS = 16, 1_000
-RANGES = 16
 #: Leaders are chosen anew while comparing the unconnected texts pair by pair
-#: would take more than this many pairs per text that meets another.
-PAIRS_PER_MEMBER, LEADER_ROUNDS = 8, 4
+#: would take more than this many pairs per text and shingle that meet, as long as
+#: every round halves the pairs.
+PAIRS_PER_MEMBER = 1
 #: Rows of a table of row numbers that is broadcast; larger ones are joined by shuffling.
 BROADCAST_ROWS = 500_000
 #: Parts into which the pairs of one text, or the texts of one shingle, are split,
 #: and texts of a shingle for which one part is enough.
-PARTS, PART_TEXTS = 64, 1_000
+PARTS, PART_TEXTS = 16, 1_000
 
 
 def _shingles(text: str | None) -> np.ndarray:
@@ -137,13 +139,14 @@ def alike_in_ranges(pairs: DataFrame, ranges: DataFrame, percent: int) -> DataFr
     return pairs.join(side("a", "ra"), "a").join(side("b", "rb"), "b").where(common >= _least_shared(both, percent)).select("a", "b")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (a, b) of ``texts`` (row, text) whose shingle sets have at least
-    ``percent`` percent in common.
+def verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b) whose shingle sets have at least ``percent`` percent in
+    common. ``rows`` gives the ``copy`` of each ``row``, ``texts`` the text of each copy,
+    which may repeat.
 
     The pairs of one text are split into parts, as a leader may have very many."""
-    rows = materialize(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
-    sets = materialize(shingle_sets(texts.join(_if_small(rows), "row")))
+    wanted = materialize(rows.join(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row"))
+    sets = materialize(shingle_sets(texts.join(_if_small(wanted), "copy").drop("copy").dropDuplicates(["row"])))
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PARTS)))
     left = sets.select(F.col("row").alias("a"), F.col("s").alias("sa"))
     right = pairs.select("b", "part").distinct().join(sets.select(F.col("row").alias("b"), F.col("s").alias("sb")), "b")
@@ -174,23 +177,28 @@ def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def links(found: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame | None:
-    """(node, root) as ``connected`` gives it for all pairs of ``found`` (row, n,
-    ranges, prefix) whose sets have at least ``percent`` percent of their union
-    in common; None without such a pair. ``texts`` holds (row, text)."""
+    """(node, root) as ``connected`` gives it for all pairs of ``found`` (row, copy,
+    n, ranges, prefix) whose sets have at least ``percent`` percent of their union
+    in common; None without such a pair. ``texts`` holds the text of each ``copy``."""
     members = found.select("row", "n", F.posexplode("prefix").alias("pos", "shingle"))
     sizes = members.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "shingle"))
     scores = members.groupBy("row").agg(F.sum("size").alias("score"))
     members = materialize(members.join(scores, "row").drop("size"))
+    rows = found.select("row", "copy")
     ranges = materialize(found.select("row", "ranges").join(scores.select("row"), "row", "left_semi"))
     n_members = members.count()
-    roots, checked = None, None
-    for attempt in range(LEADER_ROUNDS + 1):
+    # All rounds add to two tables of pairs: those that met and those found similar.
+    folder = f"{shared_folder(found.sparkSession)}/pairs-{uuid.uuid4().hex}"
+    pairs_so_far = lambda name: found.sparkSession.read.schema("a long, b long").parquet(f"{folder}/{name}")
+    roots, before = None, float("inf")
+    while True:
         rest = materialize(_open(members, roots))
         pairs = rest.agg(F.sum(F.when(F.col("odd"), F.col("met")).otherwise(0))).first()[0] or 0
         if not pairs:
             return roots
-        last = attempt == LEADER_ROUNDS or pairs <= PAIRS_PER_MEMBER * n_members
+        last = pairs <= PAIRS_PER_MEMBER * n_members or pairs > before / 2
+        before = pairs
         if last:
             # Every unconnected text with all that it meets, in parts of the shingle's texts.
             parts = F.least(F.col("met") / PART_TEXTS, F.lit(PARTS - 1)).cast("int")
@@ -201,17 +209,15 @@ def links(found: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFra
             leaders = led.groupBy("shingle").agg(F.max(F.struct("score", "row", "n", "pos", "root")).alias("other"))
             met = rest.join(leaders, "shingle")
         new = met.where(F.col("root") != F.col("other.root")).where(_may_link(percent)).select(*_pair("other.row")).distinct()
-        if checked is not None:
-            new = new.join(checked, ["a", "b"], "left_anti")
+        if roots is not None:
+            new = new.join(pairs_so_far("met"), ["a", "b"], "left_anti")
         new = materialize(new)
-        checked = new if checked is None else checked.unionByName(new)
-        similar = materialize(verified(materialize(alike_in_ranges(new, ranges, percent)), texts, percent))
-        if not similar.isEmpty():
-            known = [] if roots is None else [roots.select(F.col("node").alias("a"), F.col("root").alias("b"))]
-            roots = connected(reduce(DataFrame.unionByName, known, similar))
+        new.write.mode("append").parquet(f"{folder}/met")
+        near = materialize(alike_in_ranges(new, ranges, percent))
+        verified(near, rows, texts, percent).write.mode("append").parquet(f"{folder}/similar")
+        roots = connected(pairs_so_far("similar"))
         if last:
             return roots
-    return roots
 
 
 def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -224,14 +230,12 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nothing. Rows that repeat a key or have none give one row each; only a
     component without any key has a NULL ``component_id``. ``key`` is an integer column.
     Shingles are compared by 64-bit hashes."""
-    folder = f"{shared_folder(docs.sparkSession)}/texts-{uuid.uuid4().hex}"
-    docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text")).write.parquet(folder)
-    rows = docs.sparkSession.read.parquet(folder)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.md5(text).alias("copy"), F.col(text).alias("text"))
     found = materialize(prefixes(rows, shingle_counts(rows), percent))
 
     # Texts of equal sets take part once.
     same = materialize(found.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("key").alias("least")))
-    roots = links(found.join(_if_small(same.select("row")), "row", "left_semi"), rows.select("row", "text"), percent)
+    roots = links(found.join(_if_small(same.select("row")), "row", "left_semi"), rows.select("copy", "text"), percent)
 
     classes = same.select("digest", F.col("least").alias("component_id"))
     if roots is not None:

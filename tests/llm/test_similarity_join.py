@@ -55,7 +55,6 @@ def plain_components(texts: list[str | None]) -> list[tuple]:
 @pytest.mark.parametrize("pairs_per_member", [1000, 0])
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, pairs_per_member):
     monkeypatch.setattr(similarity_join, "PAIRS_PER_MEMBER", pairs_per_member)
-    monkeypatch.setattr(similarity_join, "LEADER_ROUNDS", 2)
     monkeypatch.setattr(similarity_join, "PART_TEXTS", 10)
     texts = made_texts(7)
     docs = spark.createDataFrame([(k, t, "kept", 1) for k, t in enumerate(texts)], SCHEMA)
