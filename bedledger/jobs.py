@@ -12,12 +12,13 @@ others.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans.feeds import checks
 import bedledger
-from bedledger.plans.loads import changesets, pipelines, replay
+from bedledger.plans.loads import changesets, pipelines, replay, resend
 from bedledger.plans.reports import analytics, dashboard
 from bedledger.sources import feeds
 from bedledger.sources.tables import Warehouse, read_landed
@@ -328,6 +329,26 @@ def hospital_attribute_history(spark: SparkSession, root: str) -> DataFrame:
     return changesets.hospital_attribute_history(_replay_files(spark, root, everything=True)[2])
 
 
+def _written_for_people(spark: SparkSession, job: str, lines: DataFrame) -> DataFrame:
+    """``lines``, also written as CSV files to a new folder under the session's
+    warehouse location."""
+    lines = replay.materialize(lines)
+    resend.write_lines(lines, pipelines.warehouse_run_root(spark, job, uuid.uuid4().hex))
+    return lines
+
+
+def capacity_lines_to_resend(spark: SparkSession, root: str) -> DataFrame:
+    cap, _, result = _replay_files(spark, root, everything=True)
+    lines = resend.capacity_lines_to_resend(read_landed(spark, root, "capacity_feed"), cap, result)
+    return _written_for_people(spark, "capacity_lines_to_resend", lines)
+
+
+def rating_lines_to_resend(spark: SparkSession, root: str) -> DataFrame:
+    _, rat, result = _replay_files(spark, root, everything=True)
+    lines = resend.rating_lines_to_resend(read_landed(spark, root, "rating_feed"), rat, result)
+    return _written_for_people(spark, "rating_lines_to_resend", lines)
+
+
 def resume_backfill(spark: SparkSession, root: str, files_per_batch: int = 32) -> DataFrame:
     """The full replay as a restartable job writing to a warehouse folder under
     the session's warehouse location; rerunning it resumes where it stopped."""
