@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans.feeds import checks
 import bedledger
-from bedledger.plans.loads import changesets, pipelines, replay, resend
+from bedledger.plans.loads import changesets, pipelines, replay, resend, withdraw
 from bedledger.plans.reports import analytics, dashboard
 from bedledger.sources import feeds
 from bedledger.sources.tables import Warehouse, read_landed
@@ -349,6 +349,16 @@ def rating_lines_to_resend(spark: SparkSession, root: str) -> DataFrame:
     return _written_for_people(spark, "rating_lines_to_resend", lines)
 
 
+def withdraw_capacity_file(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
+    """The bed rows that taking back ``source_file`` removes or restores. The three
+    tables without it are written to a new warehouse under the session's warehouse location."""
+    cap, rat = replay.materialize(_capacity(spark, root)), replay.materialize(_rating(spark, root))
+    withdrawal = withdraw.withdraw_file(_wh(spark, root), cap, rat, source_file, TODAY)
+    store = pipelines.WarehouseStore(spark, pipelines.warehouse_run_root(spark, "withdraw_capacity_file", uuid.uuid4().hex))
+    withdraw.write_without(store, withdrawal, cap, rat, source_file)
+    return withdrawal.bed_changes
+
+
 def resume_backfill(spark: SparkSession, root: str, files_per_batch: int = 32) -> DataFrame:
     """The full replay as a restartable job writing to a warehouse folder under
     the session's warehouse location; rerunning it resumes where it stopped."""

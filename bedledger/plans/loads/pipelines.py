@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from bedledger.plans.feeds.checks import week_gate
-from bedledger.plans.loads.replay import ReplayResult, capacity_load_summary, replay
+from bedledger.plans.loads.replay import ReplayResult, capacity_load_summary, rating_load_summary, replay
 from bedledger.sources.tables import Warehouse, empty_table, read_table, table_path
 
 LEDGER_SCHEMA = T.StructType(
@@ -183,9 +183,8 @@ class WarehouseStore:
             .option("header", True)
             .csv(self._path("rejects"))
         )
-        capacity_load_summary(result).withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(
-            self._path("load_counts")
-        )
+        counts = capacity_load_summary(result).unionByName(rating_load_summary(result))
+        counts.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(self._path("load_counts"))
         inserted = result.bed_changes.where(F.col("action") == "insert").groupBy("collection_week").agg(
             F.count(F.lit(1)).alias("inserted")
         )
@@ -231,6 +230,16 @@ class WarehouseStore:
             files = [(r["source_file"], r["feed"], r["received_at"], r["outcome"]) for r in rows if r["source_file"]]
             self.publish(rows[0]["version"], rows[0]["folder"], files, tag, rows[0]["attempt"])
 
+    def record_files(self, files: list[tuple], batch_tag: str) -> None:
+        """Note files as settled in the current version without loading them."""
+        version, _ = self.current()
+        self._append_ledger(version, self.tables_root, files, batch_tag, PUBLISHED, batch_tag)
+
+    def without_withdrawn(self, lines: DataFrame) -> DataFrame:
+        """``lines`` less those of files that were taken back."""
+        withdrawn = self.applied_files().where("outcome = 'withdrawn'").select("source_file").distinct()
+        return lines.join(withdrawn, "source_file", "left_anti").select(*lines.columns)
+
     def has_batch(self, batch_tag: str) -> bool:
         """Whether a batch with this tag is published."""
         return self._published().where(F.col("batch") == batch_tag).limit(1).count() > 0
@@ -271,7 +280,7 @@ def _write_beds(beds: DataFrame, path: str, mode: str, dynamic: bool = False) ->
     writer.parquet(path)
 
 
-def _file_list(cap: DataFrame, rat: DataFrame) -> list[tuple]:
+def file_list(cap: DataFrame, rat: DataFrame) -> list[tuple]:
     """Files of both feeds in arrival order, with their gate outcome.
 
     The list has one entry per landed file, so it is bounded by the number of
@@ -302,8 +311,10 @@ def load_files(
 
     With ``strict``, a capacity file that carries other than one week raises
     :class:`MultiWeekFileError` before anything is written; otherwise it is
-    refused whole and its lines are recorded as rejects."""
-    files = _file_list(typed_capacity, typed_rating)
+    refused whole and its lines are recorded as rejects. Files that were taken
+    back from this warehouse are left out."""
+    typed_capacity, typed_rating = store.without_withdrawn(typed_capacity), store.without_withdrawn(typed_rating)
+    files = file_list(typed_capacity, typed_rating)
     if strict:
         refused = [f for f, feed, _, outcome in files if outcome != "applied"]
         if refused:
@@ -344,7 +355,7 @@ def backfill(
     typed_rating = typed_rating.checkpoint()
     done = {r["source_file"] for r in store.applied_files().where(F.col("source_file").isNotNull()).collect()}
     # The file list is one row per landed file, bounded by the number of files.
-    pending = [f for f in _file_list(typed_capacity, typed_rating) if f[0] not in done]
+    pending = [f for f in file_list(typed_capacity, typed_rating) if f[0] not in done]
     batches = [pending[i : i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
     for n, batch in enumerate(batches):
         if stop_after_batches is not None and n >= stop_after_batches:

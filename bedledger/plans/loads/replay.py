@@ -237,7 +237,8 @@ def replay(
     stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame, today, persist: bool = False
 ) -> ReplayResult:
     """Apply the given typed capacity and rating lines, file by file in arrival
-    order, to the stored tables.
+    order, to the stored tables. Capacity lines that hold only part of their files
+    bring ``passes_gate`` of the whole file along.
 
     With ``persist``, the intermediates that the tables, rejects and counts
     share are computed once (see :func:`materialize`), so that producing all of
@@ -251,7 +252,8 @@ def replay(
         kept.append(df)
         return df
 
-    cap = keep(_tag_files(with_gate(typed_capacity)))
+    gated = typed_capacity if "passes_gate" in typed_capacity.columns else with_gate(typed_capacity)
+    cap = keep(_tag_files(gated))
     rat = keep(_tag_files(typed_rating))
 
     # Hospitals step of every file.

@@ -228,10 +228,13 @@ def typed_rating_feed(feed: DataFrame) -> DataFrame:
     return type_rating(clean_rating_text(feed))
 
 
-def _land_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def _land_csv(spark: SparkSession, path: str, multiline: bool, needed: Iterable[str], folder_names: bool, renames: dict[str, str]) -> DataFrame:
     """Read CSV files as text with file name, arrival time and 1-based line
-    number per file, columns matched by header name across files. A column
-    that a file lacks is NULL for its lines."""
+    number per file, columns matched by header name across files.
+
+    A ``needed`` column that only some of the files have is an error, because its
+    missing values would erase stored ones. Any other column that a file lacks is NULL
+    for its lines."""
     lines = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
@@ -242,11 +245,16 @@ def _land_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     headers = firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
     groups = [[unquote(f) for f in r["files"]] for r in headers.orderBy("header").collect()]
     # Spark binds CSV columns by place, so only files with one header are read together.
-    parts = [_land_alike(spark, files, multiline) for files in groups] or [_land_alike(spark, path, multiline)]
+    parts = [_land_alike(spark, files, multiline, folder_names).withColumnsRenamed(renames) for files in groups or [path]]
+    present = set().union(*[part.columns for part in parts])
+    for files, part in zip(groups, parts):
+        missing = [c for c in needed if c in present and c not in part.columns]
+        if missing:
+            raise MissingColumnsError(f"{files[0]} lacks column(s) that other files have: {', '.join(missing)}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _land_alike(spark: SparkSession, path: str | list[str], multiline: bool) -> DataFrame:
+def _land_alike(spark: SparkSession, path: str | list[str], multiline: bool, folder_names: bool) -> DataFrame:
     """Read CSV files that share one header. Quoted commas, doubled quotes and,
     with ``multiline``, line breaks inside quotes are kept."""
     raw = (
@@ -256,9 +264,10 @@ def _land_alike(spark: SparkSession, path: str | list[str], multiline: bool) ->
         .option("inferSchema", False)
         .csv(path)
     )
+    folder = F.regexp_replace(F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2)), "^[a-z_]+=", "")
     with_file = raw.select(
         "*",
-        F.col("_metadata.file_name").alias("source_file"),
+        (folder if folder_names else F.col("_metadata.file_name")).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
@@ -277,31 +286,34 @@ def _land_alike(spark: SparkSession, path: str | list[str], multiline: bool) ->
     return numbered.select(*raw.columns, "source_file", "received_at", line_no.alias("line_no"))
 
 
-def read_capacity_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Land weekly capacity CSV files as text lines."""
-    return _land_csv(spark, path, multiline)
-
-
-def read_rating_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Land rating snapshot CSV files as text lines. The files carry no date;
-    the caller's snapshot date text is stamped on every line."""
-    raw = _land_csv(spark, path, multiline)
-    renamed = {
-        "Facility ID": "facility_id",
-        "Facility Name": "facility_name",
-        "Address": "address",
-        "City": "city",
-        "State": "state",
-        "ZIP Code": "zip_code",
-        "County Name": "county_name",
-        "Phone Number": "phone_number",
-        "Hospital Type": "hospital_type",
-        "Hospital Ownership": "hospital_ownership",
-        "Emergency Services": "emergency_services",
-        "Hospital overall rating": "hospital_overall_rating",
-        "Hospital overall rating footnote": "hospital_overall_rating_footnote",
-    }
-    return raw.withColumnsRenamed({k: v for k, v in renamed.items() if k in raw.columns})
+#: Headers of the published rating files and the names they get here.
+RATING_HEADERS = {
+    "Facility ID": "facility_id",
+    "Facility Name": "facility_name",
+    "Address": "address",
+    "City": "city",
+    "State": "state",
+    "ZIP Code": "zip_code",
+    "County Name": "county_name",
+    "Phone Number": "phone_number",
+    "Hospital Type": "hospital_type",
+    "Hospital Ownership": "hospital_ownership",
+    "Emergency Services": "emergency_services",
+    "Hospital overall rating": "hospital_overall_rating",
+    "Hospital overall rating footnote": "hospital_overall_rating_footnote",
+}
+
+
+def read_capacity_csv(spark: SparkSession, path: str, multiline: bool = True, folder_names: bool = False) -> DataFrame:
+    """Land weekly capacity CSV files as text lines. With ``folder_names``, every
+    file lies in a folder of its own, which gives it its name (``name`` or ``column=name``)."""
+    return _land_csv(spark, path, multiline, CAPACITY_COLUMNS, folder_names, {})
+
+
+def read_rating_csv(spark: SparkSession, path: str, multiline: bool = True, folder_names: bool = False) -> DataFrame:
+    """Land rating snapshot CSV files as text lines, as ``read_capacity_csv`` does.
+    The files carry no date; see ``stamp_record_date``."""
+    return _land_csv(spark, path, multiline, RATING_RENAMES, folder_names, RATING_HEADERS)
 
 
 def stamp_record_date(lines: DataFrame, date_text: str) -> DataFrame:

@@ -22,7 +22,7 @@ from bedledger.functions.parsing import (
     parse_yes_no,
     parse_zip,
 )
-from bedledger.sources.feeds import MissingColumnsError, read_capacity_csv, typed_capacity_feed
+from bedledger.sources.feeds import MissingColumnsError, read_capacity_csv, read_rating_csv, typed_capacity_feed
 
 HEADER = (
     "hospital_pk,state,hospital_name,address,city,zip,fips_code,geocoded_hospital_address,collection_week,"
@@ -188,3 +188,16 @@ def test_csv_files_with_other_column_orders_load_in_one_read(spark, tmp_path):
     (tmp_path / "b 2.csv").write_text("city,extra,hospital_pk\nREADING,x,3\n")
     rows = read_capacity_csv(spark, str(tmp_path)).collect()
     assert sorted((r["hospital_pk"], r["city"], r["extra"], r["line_no"]) for r in rows) == [("1", "ERIE", None, 1), ("2", "YORK", None, 2), ("3", "READING", "x", 1)]
+
+
+def test_a_needed_column_that_one_file_lacks_is_an_error(spark, tmp_path):
+    # Made-up files: the second would load its city as missing.
+    (tmp_path / "a.csv").write_text("hospital_pk,city\n1,ERIE\n")
+    (tmp_path / "b.csv").write_text("hospital_pk,extra\n2,x\n")
+    with pytest.raises(MissingColumnsError, match="b.csv lacks .*city"):
+        read_capacity_csv(spark, str(tmp_path))
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "c.csv").write_text("Facility ID,ZIP Code\n1,15213\n")
+    (tmp_path / "ratings" / "d.csv").write_text("Facility ID\n2\n")
+    with pytest.raises(MissingColumnsError, match="d.csv lacks .*zip_code"):
+        read_rating_csv(spark, str(tmp_path / "ratings"))

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bedledger.plans.loads.pipelines import LostLedgerError, MultiWeekFileError, WarehouseStore, _file_list, backfill, load_files
+from bedledger.plans.loads.pipelines import LostLedgerError, MultiWeekFileError, WarehouseStore, file_list, backfill, load_files
 from bedledger.plans.loads.replay import replay
 from bedledger.sources.feeds import typed_capacity_feed, typed_rating_feed
 from bedledger.sources.tables import Warehouse, read_landed
@@ -60,7 +60,7 @@ def test_retried_batch_under_the_same_tag_is_applied_once(spark, sf001, tmp_path
     # A first attempt stopped while staging: some output appended, no ledger entry.
     expected.rejects.withColumn("attempt", F.lit("tag-1-stopped")).write.parquet(str(tmp_path / "wh" / "rejects_table"))
     # A second attempt staged the batch and stopped before publishing it.
-    store.stage(replay(store.tables(), cap_f, rat_f, TODAY), _file_list(cap_f, rat_f), "tag-1")
+    store.stage(replay(store.tables(), cap_f, rat_f, TODAY), file_list(cap_f, rat_f), "tag-1")
     assert store.current()[0] == 1
     # The retry publishes the staged attempt and applies nothing again.
     assert load_files(store, cap_f, rat_f, TODAY, batch_tag="tag-1") == 2
@@ -97,7 +97,7 @@ def test_backfill_stopped_and_restarted_equals_one_run(spark, sf001, tmp_path):
     # The next batch stopped after staging: staged, never published.
     nxt = first[4:8]
     cap_n, rat_n = cap.where(F.col("source_file").isin(nxt)), rat.where(F.col("source_file").isin(nxt))
-    store.stage(replay(store.tables(), cap_n, rat_n, TODAY), _file_list(cap_n, rat_n), "stopped-after-staging")
+    store.stage(replay(store.tables(), cap_n, rat_n, TODAY), file_list(cap_n, rat_n), "stopped-after-staging")
     assert store.current()[0] == 2
     # Another stopped before its staged entry: its folder is never read.
     spark.range(3).write.parquet(str(tmp_path / "wh" / "staging" / "stopped-early" / "hospitals.parquet"))
