@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans.feeds import checks
 import bedledger
-from bedledger.plans.loads import changesets, pipelines, replay, resend, withdraw
+from bedledger.plans.loads import changesets, pipelines, replay, resend, revisions, withdraw
 from bedledger.plans.reports import analytics, dashboard
 from bedledger.sources import feeds
 from bedledger.sources.tables import Warehouse, read_landed
 
 REPORT_DATE = dt.date(2021, 3, 5)
 TOP_CITIES = 10
+TRANSFER_OPTIONS = 3
 # "Today" for the future-date rules, fixed so that reruns agree.
 TODAY = dt.date(2024, 1, 1)
 
@@ -175,6 +176,15 @@ def covid_trend_by_state(spark: SparkSession, root: str) -> DataFrame:
     return analytics.covid_trend_by_state(w.hospitals, w.beds)
 
 
+def reporting_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.reporting_streaks(_wh(spark, root).beds)
+
+
+def icu_transfer_options(spark: SparkSession, root: str, as_of=REPORT_DATE, k: int = TRANSFER_OPTIONS) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.icu_transfer_options(w.hospitals, w.beds, as_of, k)
+
+
 # Landed feeds.
 
 
@@ -349,6 +359,11 @@ def rating_lines_to_resend(spark: SparkSession, root: str) -> DataFrame:
     return _written_for_people(spark, "rating_lines_to_resend", lines)
 
 
+def bed_total_revisions(spark: SparkSession, root: str) -> DataFrame:
+    cap, _, result = _replay_files(spark, root, everything=True)
+    return revisions.bed_total_revisions(_wh(spark, root).beds, cap, result)
+
+
 def withdraw_capacity_file(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
     """The bed rows that taking back ``source_file`` removes or restores. The three
     tables without it are written to a new warehouse under the session's warehouse location."""

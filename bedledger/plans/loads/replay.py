@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +39,7 @@ from bedledger.operators.changes import (
     superseded_counts,
     values_struct,
 )
+from bedledger.operators.relational import materialize
 from bedledger.operators.validation import (
     capacity_beds_rules,
     capacity_hospital_rules,
@@ -223,16 +223,6 @@ def _add_duplicates(checked: DataFrame, dups: DataFrame) -> DataFrame:
     return joined.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", extra)))).drop("_dup")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage: a reliable checkpoint into the
-    session's ``spark.checkpoint.dir`` when one is set, else kept in memory
-    and on disk."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def replay(
     stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame, today, persist: bool = False
 ) -> ReplayResult:

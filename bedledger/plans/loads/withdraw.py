@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedledger.operators.changes import values_struct
-from bedledger.operators.relational import keep_keys_in
+from bedledger.operators.relational import keep_keys_in, materialize
 from bedledger.plans.feeds.checks import with_gate
 from bedledger.plans.loads.pipelines import WarehouseStore, file_list
-from bedledger.plans.loads.replay import ReplayResult, materialize, replay
+from bedledger.plans.loads.replay import ReplayResult, replay
 from bedledger.schemas import BEDS_KEY, HOSPITAL_KEY, MEASURES
 from bedledger.sources.tables import Warehouse
 

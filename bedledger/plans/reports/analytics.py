@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bedledger.functions.dates import date_lit
 from bedledger.functions.metrics import exact_sum, mean_as_double, ratio
+from bedledger.operators.nearest import nearest
 from bedledger.operators.relational import keep_keys_in, null_safe_differs, with_previous
 from bedledger.operators.timeline import as_of_lookup, indexed_weeks
 from bedledger.plans.reports.dashboard import (
@@ -361,3 +362,38 @@ def covid_trend_by_state(hospitals: DataFrame, beds: DataFrame) -> DataFrame:
         change.alias("change"),
         ratio(change, F.col("previous_covid")).alias("change_share"),
     )
+
+
+def reporting_streaks(beds: DataFrame) -> DataFrame:
+    """Each hospital's longest run of consecutive weeks with a bed report, the run
+    that reaches the newest week of the table (0 if none does) and the run that its
+    last report ends.
+
+    Weeks 7 days apart follow one another; a run is a set of dates that keep
+    their distance from their row number, numbered among the dates of one weekday."""
+    day = F.unix_date("collection_week")
+    weeks = beds.select("hospital_pk", "collection_week", F.pmod(day, F.lit(7)).alias("weekday")).distinct()
+    place = F.row_number().over(Window.partitionBy("hospital_pk", "weekday").orderBy("collection_week"))
+    runs = (
+        weeks.withColumn("run", day - 7 * place)
+        .groupBy("hospital_pk", "weekday", "run")
+        .agg(F.count(F.lit(1)).cast("int").alias("n"), F.max("collection_week").alias("last"))
+    )
+    per_hospital = runs.groupBy("hospital_pk").agg(
+        F.max("n").alias("longest_run"), F.max("last").alias("last_reported"), F.max_by("n", "last").alias("last_run")
+    )
+    newest = beds.agg(F.max("collection_week").alias("last_reported")).withColumn("current", F.lit(True))
+    return per_hospital.join(F.broadcast(newest), "last_reported", "left").select(
+        "hospital_pk", "longest_run", F.when(F.col("current"), F.col("last_run")).otherwise(0).alias("current_run"), "last_reported", "last_run"
+    )
+
+
+def icu_transfer_options(hospitals: DataFrame, beds: DataFrame, as_of, k: int) -> DataFrame:
+    """For every hospital on the map that reports in the report week, the ``k``
+    nearest other hospitals with at least one free ICU bed."""
+    reports = beds.where(F.col("collection_week") == date_lit(as_of)).select("hospital_pk", (F.col(ICU_BEDS) - F.col(ICU_USED)).alias("free_icu_beds"))
+    placed = reports.join(hospitals.select("hospital_pk", "lat", "long"), "hospital_pk")
+    offers = placed.where(F.col("free_icu_beds") >= 1).withColumnRenamed("hospital_pk", "target_pk")
+    return nearest(placed, offers, k).join(offers.select("target_pk", "free_icu_beds"), "target_pk").select(
+        "hospital_pk", "rank", "target_pk", "distance_km", "free_icu_beds"
+    )

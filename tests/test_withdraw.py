@@ -10,12 +10,12 @@ from sequential_replay import MEASURES
 from sequential_replay import replay as sequential_replay
 from test_replay import TODAY, _inputs, _py
 
-LOADED, MIXED = "capacity_20211001_b00.csv", "capacity_20221125_b00.csv"
+LOADED, MIXED = "capacity_20230616_b00.csv", "capacity_20221125_b00.csv"
 
 
 @pytest.mark.parametrize("source_file", ["capacity_20210924_b00_resend.csv", LOADED, MIXED])
-def test_withdrawn_file_leaves_what_stands_without_it(spark, odd, tmp_path, source_file):
-    stored, cap, rat = _inputs(spark, odd)
+def test_withdrawn_file_leaves_what_stands_without_it(spark, sf001, tmp_path, source_file):
+    stored, cap, rat = _inputs(spark, sf001)
     h, b, q, cap_lines, rat_lines = _py(stored, cap, rat)
     beds = sequential_replay(h, b, q, cap_lines, rat_lines, TODAY)[1]
     rest = [l for l in cap_lines if l["source_file"] != source_file]
