@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bedledger.plans.feeds import checks
 import bedledger
-from bedledger.plans.loads import changesets, pipelines, replay, resend, revisions, withdraw
-from bedledger.plans.reports import analytics, dashboard
+from bedledger.plans.loads import changesets, merge, pipelines, replay, resend, revisions, withdraw
+from bedledger.plans.reports import analytics, dashboard, forecast
+from bedledger.schemas import BEDS_KEY, MEASURES
 from bedledger.sources import feeds
-from bedledger.sources.tables import Warehouse, read_landed
+from bedledger.sources.tables import Warehouse, read_landed, read_table, table_path
 
 REPORT_DATE = dt.date(2021, 3, 5)
 TOP_CITIES = 10
 TRANSFER_OPTIONS = 3
+FORECAST_DATE = dt.date(2021, 8, 27)
 # "Today" for the future-date rules, fixed so that reruns agree.
 TODAY = dt.date(2024, 1, 1)
 
@@ -185,6 +187,10 @@ def icu_transfer_options(spark: SparkSession, root: str, as_of=REPORT_DATE, k: i
     return analytics.icu_transfer_options(w.hospitals, w.beds, as_of, k)
 
 
+def forecast_beds_used(spark: SparkSession, root: str, as_of=FORECAST_DATE) -> DataFrame:
+    return forecast.forecast_beds_used(_wh(spark, root).beds, as_of)
+
+
 # Landed feeds.
 
 
@@ -281,20 +287,41 @@ def _replay_files(spark: SparkSession, root: str, capacity_file=None, rating_fil
     return cap, rat, replay.replay(w, cap, rat, TODAY, persist=True)
 
 
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, under the session's warehouse location."""
+    return pipelines.warehouse_run_root(spark, job, uuid.uuid4().hex)
+
+
+def _loaded(spark: SparkSession, root: str, job: str, **files) -> Warehouse:
+    """The tables after a load, written to a new warehouse with rejects and counts."""
+    cap, rat, result = _replay_files(spark, root, **files)
+    store = pipelines.WarehouseStore(spark, _run_folder(spark, job))
+    store.create_loaded(result, pipelines.file_list(cap, rat))
+    return store.tables()
+
+
+def _upserted_hospitals(spark: SparkSession, root: str, job: str, **files) -> DataFrame:
+    """The next ``hospitals`` table, written to a new folder with its rejects."""
+    result, folder = _replay_files(spark, root, **files)[2], _run_folder(spark, job)
+    result.hospitals.write.parquet(table_path(folder, "hospitals"))
+    pipelines.write_reject_files(result.rejects.where("table_name = 'hospitals'"), f"{folder}/rejects")
+    return read_table(spark, folder, "hospitals")
+
+
 def load_capacity_file(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
-    return _replay_files(spark, root, capacity_file=source_file)[2].beds
+    return _loaded(spark, root, "load_capacity_file", capacity_file=source_file).beds
 
 
 def upsert_hospitals_from_capacity(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
-    return _replay_files(spark, root, capacity_file=source_file)[2].hospitals
+    return _upserted_hospitals(spark, root, "upsert_hospitals_from_capacity", capacity_file=source_file)
 
 
 def upsert_hospitals_from_ratings(spark: SparkSession, root: str, source_file: str = RATING_HOSPITALS_FILE) -> DataFrame:
-    return _replay_files(spark, root, rating_file=source_file)[2].hospitals
+    return _upserted_hospitals(spark, root, "upsert_hospitals_from_ratings", rating_file=source_file)
 
 
 def load_rating_file(spark: SparkSession, root: str, source_file: str = RATING_FILE) -> DataFrame:
-    return _replay_files(spark, root, rating_file=source_file)[2].quality
+    return _loaded(spark, root, "load_rating_file", rating_file=source_file).quality
 
 
 def capacity_change_set(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
@@ -312,19 +339,34 @@ def changed_bed_cells(spark: SparkSession, root: str, source_file: str = CAPACIT
 
 
 def capacity_file_rejects(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
-    return changesets.file_rejects(_replay_files(spark, root, capacity_file=source_file)[2])
+    """Lines of one file that a load sets aside, also written as CSV files for people."""
+    result = _replay_files(spark, root, capacity_file=source_file)[2]
+    pipelines.write_reject_files(result.rejects, f"{_run_folder(spark, 'capacity_file_rejects')}/rejects")
+    return changesets.file_rejects(result)
 
 
 def backfill_hospital_beds(spark: SparkSession, root: str) -> DataFrame:
-    return _replay_files(spark, root, everything=True)[2].beds
+    return _loaded(spark, root, "backfill_hospital_beds", everything=True).beds
 
 
 def backfill_hospital_quality(spark: SparkSession, root: str) -> DataFrame:
-    return _replay_files(spark, root, everything=True)[2].quality
+    return _loaded(spark, root, "backfill_hospital_quality", everything=True).quality
 
 
 def backfill_hospitals(spark: SparkSession, root: str) -> DataFrame:
-    return _replay_files(spark, root, everything=True)[2].hospitals
+    return _loaded(spark, root, "backfill_hospitals", everything=True).hospitals
+
+
+def merge_split_hospitals(spark: SparkSession, root: str) -> DataFrame:
+    """Bed history after all landed files, one key per facility. The three merged
+    tables and the list of old keys are written to a new folder."""
+    result, folder = _replay_files(spark, root, everything=True)[2], _run_folder(spark, "merge_split_hospitals")
+    merged = merge.merge_split_hospitals(Warehouse(*map(replay.materialize, (result.hospitals, result.beds, result.quality))))
+    pipelines.WarehouseStore(spark, folder).create_tables(
+        Warehouse(merged.tables.hospitals.drop("source_pk"), merged.tables.beds.drop("source_pk"), merged.tables.quality.drop("source_pk"))
+    )
+    merged.keys.write.parquet(table_path(folder, "merged_keys"))
+    return merged.tables.beds.select(*BEDS_KEY, "source_pk", *MEASURES)
 
 
 def capacity_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +385,7 @@ def _written_for_people(spark: SparkSession, job: str, lines: DataFrame) -> Data
     """``lines``, also written as CSV files to a new folder under the session's
     warehouse location."""
     lines = replay.materialize(lines)
-    resend.write_lines(lines, pipelines.warehouse_run_root(spark, job, uuid.uuid4().hex))
+    resend.write_lines(lines, _run_folder(spark, job))
     return lines
 
 
@@ -369,7 +411,7 @@ def withdraw_capacity_file(spark: SparkSession, root: str, source_file: str = CA
     tables without it are written to a new warehouse under the session's warehouse location."""
     cap, rat = replay.materialize(_capacity(spark, root)), replay.materialize(_rating(spark, root))
     withdrawal = withdraw.withdraw_file(_wh(spark, root), cap, rat, source_file, TODAY)
-    store = pipelines.WarehouseStore(spark, pipelines.warehouse_run_root(spark, "withdraw_capacity_file", uuid.uuid4().hex))
+    store = pipelines.WarehouseStore(spark, _run_folder(spark, "withdraw_capacity_file"))
     withdraw.write_without(store, withdrawal, cap, rat, source_file)
     return withdrawal.bed_changes
 

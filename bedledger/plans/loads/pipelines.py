@@ -17,8 +17,9 @@ A warehouse folder holds the stored tables and a ledger:
     inserted, updated, unchanged, superseded and rejected per file and table.
 
 Rows of the appended outputs carry their attempt id and are read only for
-attempts the ledger records as staged, so output of an attempt that stopped
-part way is never counted, even when the batch is retried under the same tag.
+attempts the ledger records, so output of an attempt that stopped part way is
+never counted, even when the batch is retried under the same tag. The CSV
+files in ``rejects`` are written when a batch is published.
 
 A batch is applied in two steps. It is first computed from the current tables
 and written to its staging folder, and the ledger records it as staged. It is
@@ -174,23 +175,34 @@ class WarehouseStore:
         result.hospitals.write.mode("errorifexists").parquet(table_path(folder, "hospitals"))
         result.quality.write.mode("errorifexists").parquet(table_path(folder, "hospital_quality"))
         _write_beds(result.beds_touched, table_path(folder, "hospital_beds"), "errorifexists")
-        tagged = result.rejects.withColumn("attempt", F.lit(attempt))
-        tagged.write.mode("append").parquet(self._path("rejects_table"))
-        (
-            tagged.withColumn("reasons", F.array_join("reasons", "; "))
-            .write.mode("append")
-            .partitionBy("source_file", "table_name", "action")
-            .option("header", True)
-            .csv(self._path("rejects"))
-        )
+        self._write_outcome(result, attempt)
+        self._append_ledger(version, folder, files, batch_tag, STAGED, attempt)
+        return version, folder, attempt
+
+    def _write_outcome(self, result: ReplayResult, attempt: str) -> None:
+        """Append a load's rejects and counts under its attempt id."""
+        result.rejects.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(self._path("rejects_table"))
         counts = capacity_load_summary(result).unionByName(rating_load_summary(result))
         counts.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(self._path("load_counts"))
         inserted = result.bed_changes.where(F.col("action") == "insert").groupBy("collection_week").agg(
             F.count(F.lit(1)).alias("inserted")
         )
         inserted.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(self._path("bed_inserts_by_week"))
-        self._append_ledger(version, folder, files, batch_tag, STAGED, attempt)
-        return version, folder, attempt
+
+    def _publish_rejects(self, attempt: str) -> None:
+        """Write an attempt's rejects as files for people; safe to repeat."""
+        rejects = self.spark.read.parquet(self._path("rejects_table")).where(F.col("attempt") == attempt)
+        write_reject_files(rejects.drop("attempt"), self._path("rejects"))
+
+    def create_loaded(self, result: ReplayResult, files: list[tuple]) -> None:
+        """Create the tables as a load of ``files`` onto other tables leaves them,
+        with its rejects and counts. Meant for a new folder: every row is
+        written once instead of copying the old tables first."""
+        self.create_tables(Warehouse(result.hospitals, result.beds, result.quality))
+        attempt = f"created-{uuid.uuid4().hex[:12]}"
+        self._write_outcome(result, attempt)
+        self._publish_rejects(attempt)
+        self._append_ledger(self.current()[0], self.tables_root, files, attempt, PUBLISHED, attempt)
 
     def publish(self, version: int, folder: str, files: list[tuple], batch_tag: str, attempt: str) -> None:
         """Copy a staged batch into the tables; safe to repeat."""
@@ -200,6 +212,7 @@ class WarehouseStore:
         hospitals.write.mode("overwrite").parquet(table_path(self.tables_root, "hospitals"))
         quality.write.mode("overwrite").parquet(table_path(self.tables_root, "hospital_quality"))
         _write_beds(beds, table_path(self.tables_root, "hospital_beds"), "overwrite", dynamic=True)
+        self._publish_rejects(attempt)
         self._append_ledger(version, folder, files, batch_tag, PUBLISHED, attempt)
 
     def commit(self, result: ReplayResult, files: list[tuple], batch_tag: str) -> int:
@@ -245,9 +258,9 @@ class WarehouseStore:
         return self._published().where(F.col("batch") == batch_tag).limit(1).count() > 0
 
     def _committed_attempts(self) -> DataFrame:
-        """Attempts that reached the staged step; output of an attempt that
+        """Attempts that were staged or published; output of an attempt that
         stopped earlier is ignored."""
-        return self.ledger().where(F.col("step") == STAGED).select("attempt").distinct()
+        return self.ledger().where(F.col("step").isin(STAGED, PUBLISHED)).select("attempt").distinct()
 
     def rejects(self) -> DataFrame:
         """Every line set aside so far, with its reasons as an array."""
@@ -269,6 +282,20 @@ class WarehouseStore:
         return df.join(self._committed_attempts(), "attempt", "left_semi").drop("attempt")
 
 
+def write_reject_files(rejects: DataFrame, folder: str) -> None:
+    """Lines set aside as CSV files with a header, one folder per file, table and
+    action, reasons joined into one text. Folders written before for the same
+    file, table and action are replaced."""
+    (
+        rejects.withColumn("reasons", F.array_join("reasons", "; "))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file", "table_name", "action")
+        .option("header", True)
+        .csv(folder)
+    )
+
+
 def _write_beds(beds: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
     """Write bed rows partitioned by week. Range-partitioning on (week,
     hospital) first gives each task a contiguous slice, so a week folder holds

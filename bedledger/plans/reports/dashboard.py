@@ -230,6 +230,6 @@ def dashboard_rows(panels: dict[str, DataFrame]) -> DataFrame:
     """All panels as one table: the panel name and each row as JSON text."""
     out = None
     for name, df in panels.items():
-        rows = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
+        rows = df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         out = rows if out is None else out.unionByName(rows)
     return out
