@@ -75,6 +75,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_fold(key: str, modulus: int, remainder: int) -> Column:
     """Whether crc32 of ``key`` written as text leaves ``remainder``; a NULL key is in no fold."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % modulus == remainder, F.lit(False))

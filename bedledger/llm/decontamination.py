@@ -9,7 +9,7 @@ the edit distance between the whole item and the best passage there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import ahocorasick
@@ -20,10 +20,11 @@ from bedledger.llm.common import text_column
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.06
-#: Items shorter than this are too common to show a leak and are not searched.
-MIN_ITEM_CHARS = 40
-#: Characters of items searched in one pass over the documents; more items take more passes.
-BLOCK_CHARS = 8_000_000
+#: Shorter items must occur unchanged and as whole words: with edits they would be found everywhere.
+MIN_EDITED_CHARS = 40
+#: Characters of items searched in one pass over the documents; more items take
+#: more passes. A full block takes about 100 MB in each Python worker.
+BLOCK_CHARS = 2_000_000
 
 
 def normalized(text: str) -> str:
@@ -31,9 +32,20 @@ def normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def budget_of(item: str, error_rate: float = ERROR_RATE) -> int:
+    """Edits allowed for a whole item."""
+    return int(len(item) * error_rate) if len(item) >= MIN_EDITED_CHARS else 0
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends inside a word."""
+    joined = lambda k: 0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum()
+    return not joined(start) and not joined(end)
+
+
 def pieces(item: str, error_rate: float = ERROR_RATE) -> list[tuple[int, str]]:
     """(offset, piece): the item cut into its budget of edits plus one pieces of near equal length."""
-    n = int(len(item) * error_rate) + 1
+    n = budget_of(item, error_rate) + 1
     cuts = [len(item) * k // n for k in range(n + 1)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
@@ -92,10 +104,12 @@ class ItemSearch:
         for end, owners in self._built().iter(text):
             for k, last in owners:
                 item = self.items[k][1]
-                budget = int(len(item) * self.error_rate)
+                budget = budget_of(item, self.error_rate)
                 start = end - last
                 if best.get(k) == 0 or (k, start) in tried:
                     continue
+                if len(item) < MIN_EDITED_CHARS and not stands_alone(text, start, end + 1):
+                    continue
                 tried.add((k, start))
                 if text.startswith(item, max(start, 0)):
                     best[k] = 0
@@ -106,14 +120,22 @@ class ItemSearch:
         return [{"item_id": self.items[k][0], "distance": d} for k, d in sorted(best.items())]
 
 
-def _blocks(items: DataFrame, key: str, text: str, block_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in blocks of bounded size, by hash of their text, equal items once."""
-    rows = items.where(F.col(text).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(key).alias("id"))
+def _named(items: DataFrame, key: str, text: str) -> DataFrame:
+    """(text, id): each distinct item text under its smallest key."""
+    return items.where(F.col(text).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.min(key).alias("id"))
+
+
+def _searches(docs: DataFrame, items: DataFrame, key: str, text: str, error_rate: float, block_chars: int) -> Iterator[Callable]:
+    """A column function per block of items that lists those found in a text.
+    Blocks are formed by hash of the items' text and have a bounded size."""
+    rows = _named(items, key, text)
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     n = total // block_chars + 1
     for b in range(n):
         block = rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) == b).collect()
-        yield [(r.id, t) for r in sorted(block) if len(t := normalized(r.text)) >= MIN_ITEM_CHARS]
+        found = ItemSearch([(r.id, t) for r in sorted(block, key=lambda r: r.id) if (t := normalized(r.text))], error_rate)
+        search = docs.sparkSession.sparkContext.broadcast(found)
+        yield text_column(lambda texts, s=search: [s.value.matches(t) for t in texts], "array<struct<item_id:bigint,distance:int>>")
 
 
 def leaks(
@@ -129,17 +151,30 @@ def leaks(
     """(``key``, item_id, distance): every benchmark item found in a document.
 
     Compared in lower case with white space made single. NULL and empty texts
-    hold no item; NULL, empty and very short items are never found; of items
-    with equal text the smallest key is named. The documents are passed once
-    per block of items, so the items sent to a task have a fixed bound."""
+    hold no item; NULL and empty items and those without a key are never found;
+    short items only as they are and as whole words. Items of equal text are all
+    named. The documents are passed once per block of items, so the items sent to
+    a task have a fixed bound."""
     found = []
-    for block in _blocks(items, item_key, item_text, block_chars):
-        search = docs.sparkSession.sparkContext.broadcast(ItemSearch(block, error_rate))
-        column = text_column(lambda texts, s=search: [s.value.matches(t) for t in texts], "array<struct<item_id:bigint,distance:int>>")
+    for column in _searches(docs, items, item_key, item_text, error_rate, block_chars):
         found.append(docs.select(F.col(key), column(text).alias("leak")).select(key, F.explode("leak").alias("leak")).select(key, "leak.*"))
-    return reduce(DataFrame.unionByName, found)
+    same = items.select(F.col(item_text).alias("text"), F.col(item_key).alias("same_id")).where("same_id IS NOT NULL")
+    same = same.join(_named(items, item_key, item_text), "text").select(F.col("id").alias("item_id"), "same_id").distinct()
+    return reduce(DataFrame.unionByName, found).join(same, "item_id").select(key, F.col("same_id").alias("item_id"), "distance")
+
 
+def without_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    item_key: str = "item_id",
+    item_text: str = "text",
+    error_rate: float = ERROR_RATE,
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """The documents in which no benchmark item was found, with all their columns.
 
-def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    return docs.join(leaks(docs, items, key, **options).select(key).distinct(), key, "left_anti")
+    Each row is judged by its own text, whatever its id."""
+    for column in _searches(docs, items, item_key, item_text, error_rate, block_chars):
+        docs = docs.where(F.size(column(text)) == 0)
+    return docs

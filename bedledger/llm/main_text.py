@@ -33,6 +33,8 @@ from bedledger.llm.common import materialize, text_column
 
 #: Pages sampled for their paragraphs; the bound of what training reads.
 SAMPLE_PAGES = 200
+#: Text of fewer than four words, as in scripts without blanks, is a paragraph from this length on.
+UNSPACED_CHARS = 20
 #: Score that a change between main and other text must gain from parent to child.
 CHANGE_PRICE = 3.0
 
@@ -174,6 +176,12 @@ PARTS = [
 HOLDERS = [("article", [""]), ("main", [""]), ("div", ["content", "post", "entry-content", "article-body", ""]), ("section", ["", "story"])]
 
 
+def first_words(text: str, n: int) -> str:
+    """The first ``n`` words; of text written without blanks about as much."""
+    words = text.split()
+    return " ".join(words[:n]) if len(words) >= 4 else text[: 3 * n]
+
+
 def built_page(paragraphs: list[str], draw: random.Random) -> str:
     """A page whose main text and other parts are marked by ``data-part``."""
 
@@ -185,8 +193,8 @@ def built_page(paragraphs: list[str], draw: random.Random) -> str:
         return f'<{tag}{f" class={chr(34)}{name}{chr(34)}" if name else ""} data-part="{part}">'
 
     def other(tag: str, names: list[str], holds: str) -> str:
-        links = "".join(f'<li><a href="#">{" ".join(t.split()[:2])}</a></li>' for t in few(3, 8))
-        short = " ".join(few(1, 1)[0].split()[: draw.randint(3, 25)])
+        links = "".join(f'<li><a href="#">{first_words(t, 2)}</a></li>' for t in few(3, 8))
+        short = first_words(few(1, 1)[0], draw.randint(3, 25))
         body = {"links": f"<ul>{links}</ul>", "text": short, "mixed": f"<h3>{short[:30]}</h3><ul>{links}</ul><p>{short}</p>",
                 "texts": "".join(f"<div><b>{t[:8]}</b><p>{t}</p></div>" for t in few(1, 4))}
         return f"{opened(tag, names, 'other')}{body[holds]}</{tag}>"
@@ -195,7 +203,7 @@ def built_page(paragraphs: list[str], draw: random.Random) -> str:
     text = [f"<p>{t}</p>" for t in few(1, 9)]
     if draw.random() < 0.3:
         text.insert(draw.randint(0, len(text)), other(*draw.choice(PARTS)))
-    title = " ".join(few(1, 1)[0].split()[:9])
+    title = first_words(few(1, 1)[0], 9)
     before, after = ("".join(other(*part) for part in draw.sample(PARTS, draw.randint(1, 4))) for _ in range(2))
     wrap = ("<div>", "</div>") if draw.random() < 0.5 else ("", "")
     return f"<html><body>{wrap[0]}{before}{opened(tag, names, 'main')}<h1>{title}</h1>{''.join(text)}</{tag}>{after}{wrap[1]}</body></html>"
@@ -206,7 +214,7 @@ def _labelled_nodes(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in pages:
         for html in frame["html"]:
             blocks = [" ".join(t.split()) for _, _, t in Page(html).texts]
-            paragraphs = [t for t in blocks if len(t.split()) >= 4]
+            paragraphs = [t for t in blocks if len(t.split()) >= 4 or len(t) >= UNSPACED_CHARS]
             draw = random.Random(len(html))
             for _ in range(4 if paragraphs else 0):
                 page = Page(built_page(paragraphs, draw))
@@ -247,7 +255,9 @@ def train(pages: DataFrame, html: str = "html", depth: int = 4, trees: int = 10)
     """Boosted trees from pages built of the paragraphs of a bounded sample; None if there is no text to build from."""
     texts = pages.select(F.col(html).alias("html")).where("html IS NOT NULL")
     share = min(1.0, SAMPLE_PAGES / max(1, texts.count()))
-    rows = materialize(texts.sample(share, seed=3).coalesce(2).mapInPandas(_labelled_nodes, "label double, features array<double>"))
+    # Only the sample goes to two tasks; all others read the table. The order makes training repeatable.
+    sample = texts.sample(share, seed=3).repartition(2, "html").sortWithinPartitions(F.xxhash64("html"))
+    rows = materialize(sample.mapInPandas(_labelled_nodes, "label double, features array<double>"))
     if rows.select("label").distinct().count() < 2:
         return None
     fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(rows.select("label", array_to_vector("features").alias("features")))

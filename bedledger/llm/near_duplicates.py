@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bedledger.llm.common import materialize, mix64, shared_folder, text_column
+from bedledger.llm.common import free_name, materialize, mix64, shared_folder, text_column
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -280,9 +280,9 @@ def one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     The documents are written to the shared folder with a row number each, as
     keys may be NULL or repeat."""
-    folder = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    folder, row = f"{shared_folder(docs.sparkSession)}/numbered-{uuid.uuid4().hex}", free_name(docs, "_row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
-    first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "_row"))
-    kept = duplicate_classes(rows, "_row", text).join(rows.select("_row", key), "_row").groupBy("class_id").agg(first["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col(row).alias("row")))
+    kept = duplicate_classes(rows, row, text).join(rows.select(row, key), row).groupBy("class_id").agg(first["row"].alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

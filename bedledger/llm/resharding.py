@@ -14,12 +14,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedledger.llm.common import materialize
+from bedledger.llm.common import free_name, materialize
 
 #: Rows of one old shard that are ordered in one task.
 BLOCK_ROWS = 20_000
 #: Rows of a new shard that one task writes.
 FILE_ROWS = 10_000
+#: Row ranges (one or more a file) that are sent to every task; more are joined by a shuffle.
+BROADCAST_RANGES = 200_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> list[list[int]]:
@@ -125,7 +127,7 @@ def write_shards(rows: DataFrame, folder: str) -> None:
     """Write ``rows``, which have a shard and a slot, to one subfolder ``shard=N``
     each. A task writes a range of slots, so none holds a whole shard."""
     part = F.floor(F.col("slot") / FILE_ROWS)
-    rows.withColumn("_part", part).repartition("shard", "_part").sortWithinPartitions("shard", "slot").drop("_part").write.partitionBy("shard").parquet(folder)
+    rows.repartition("shard", part).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def rewrite_affected(docs: DataFrame, places: DataFrame, folder: str, old: str = "old_shard", key: str = "doc_id") -> list[int]:
@@ -146,24 +148,28 @@ def reshard_files(docs: DataFrame, shards: int, size: Column, folder: str) -> Da
     dealt out. Affected shards are written to ``folder``; the others are read
     where they are, in the order of their rows. A file's rows that go to one shard
     follow each other, so a short list of row ranges says where each row goes and
-    rows need no key: NULL and repeated ids stay as they are."""
-    columns = docs.columns
-    docs = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = [r[0] for r in docs.select("_file").distinct().orderBy("_file").limit(shards).collect()]
-    number = F.array_position(F.array(*map(F.lit, files)).cast("array<string>"), F.col("_file")) - 1
+    rows need no key: NULL and repeated ids stay as they are. Columns of ``docs``
+    named old_shard, shard or slot give way to the new ones."""
+    columns = [c for c in docs.columns if c.lower() not in ("old_shard", "shard", "slot")]
+    file, row = free_name(docs, "_file"), free_name(docs, "_row")
+    docs = docs.select(*columns, F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+    files = [r[0] for r in docs.select(file).distinct().orderBy(file).limit(shards).collect()]
+    number = F.array_position(F.array(*map(F.lit, files)).cast("array<string>"), F.col(file)) - 1
     docs = docs.withColumn("old_shard", F.when(number >= 0, number).otherwise(shards).cast("int"))
-    at = docs.select(F.struct("_file", "_row").alias("at"), "old_shard", size.cast("long").alias("size"))
+    at = docs.select(F.struct(F.col(file).alias("_file"), F.col(row).alias("_row")).alias("at"), "old_shard", size.cast("long").alias("size"))
     block = F.struct(F.col("at._file").alias("file"), F.floor(F.col("at._row") / BLOCK_ROWS).alias("nth"))
     places = materialize(reshard(at, shards, key="at", block=block))
     affected = affected_shards(places)
     ranges = places.groupBy(F.col("at._file").alias("_file"), "shard").agg(
         F.min("at._row").alias("_first"), F.max("at._row").alias("_last"), F.min("slot").alias("_slot")
     )
-    inside = (F.col("d._file") == F.col("r._file")) & F.col("d._row").between(F.col("r._first"), F.col("r._last"))
-    moved = docs.alias("d").join(F.broadcast(ranges.where(F.col("shard").isin(affected))).alias("r"), inside)
-    slot = (F.col("_slot") + F.col("_row") - F.col("_first")).alias("slot")
+    inside = (F.col(f"d.{file}") == F.col("r._file")) & F.col(f"d.{row}").between(F.col("r._first"), F.col("r._last"))
+    ranges = materialize(ranges.where(F.col("shard").isin(affected)))
+    small = F.broadcast(ranges) if ranges.count() <= BROADCAST_RANGES else ranges
+    moved = docs.alias("d").join(small.alias("r"), inside)
+    slot = (F.col("r._slot") + F.col(f"d.{row}") - F.col("r._first")).alias("slot")
     moved = moved.select(*[F.col(f"d.`{c}`") for c in columns], "old_shard", "shard", slot)
     write_shards(moved, folder)
     written = docs.sparkSession.read.schema(moved.schema).parquet(folder)
     kept = docs.where((F.col("old_shard") < shards) & ~F.col("old_shard").isin(affected))
-    return written.unionByName(kept.select(*columns, "old_shard", F.col("old_shard").alias("shard"), F.col("_row").alias("slot")))
+    return written.unionByName(kept.select(*columns, "old_shard", F.col("old_shard").alias("shard"), F.col(row).alias("slot")))

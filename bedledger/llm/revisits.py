@@ -42,30 +42,37 @@ def resolve_revisits(captures: DataFrame, stretch_seconds: int = STRETCH_SECONDS
 
     ``headers`` of a resolved revisit are the response's, renewed by those that
     a not-modified answer may change; otherwise its own. Rows without URL or
-    time are orphans. Bodies are not moved: ``response_id`` leads to them."""
+    time are orphans. A revisit that is there several times gives as many rows, a
+    repeated response none more. Bodies are not moved: ``response_id`` leads to them."""
     rows = captures.select("record_id", "captured_at", "kind", "http_status", "headers", canonical_url(F.col("url")).alias("url_key"))
     rows = rows.withColumn("_stretch", F.floor(F.unix_timestamp("captured_at") / stretch_seconds))
     full = (F.col("kind") == "response") & (F.col("http_status") == 200) & F.col("captured_at").isNotNull() & F.col("url_key").isNotNull()
     placeless = F.col("url_key").isNull() | F.col("captured_at").isNull()
-    # Rows without a place in time would all meet in one group.
-    rows = rows.withColumn("_salt", F.when(placeless, F.xxhash64("record_id")))
+    # Rows without a place in time have no response and stay out of the joins, where they would all meet.
+    lost = rows.where(placeless & (F.col("kind") == "revisit"))
+    rows = rows.where(~placeless)
 
     order = F.struct("captured_at", "record_id")
     ends = rows.where(full).groupBy("url_key", "_stretch").agg(F.max_by(F.struct("captured_at", "record_id", "headers"), order).alias("_end"))
-    stretches = rows.where(~placeless).select("url_key", "_stretch").distinct().join(ends, ["url_key", "_stretch"], "left")
+    stretches = rows.select("url_key", "_stretch").distinct().join(ends, ["url_key", "_stretch"], "left")
     earlier = Window.partitionBy("url_key").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = stretches.select("url_key", "_stretch", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
 
     # Equal times do not count as before: the frame ends short of the row's own second fraction.
-    within = Window.partitionBy("url_key", "_stretch", "_salt").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("url_key", "_stretch").orderBy(F.unix_micros("captured_at")).rangeBetween(Window.unboundedPreceding, -1)
     latest = F.max(F.when(full, F.struct("captured_at", "record_id"))).over(within)
     found = rows.withColumn("_near", latest).where("kind = 'revisit'")
-    near = rows.where(full).select(F.struct("captured_at", "record_id").alias("_near"), "url_key", F.col("headers").alias("_near_headers"))
+    # A response that was stored several times counts once.
+    near = rows.where(full).groupBy("url_key", F.struct("captured_at", "record_id").alias("_near")).agg(
+        F.max_by("headers", F.to_json("headers")).alias("_near_headers")
+    )
     found = found.join(near, ["url_key", "_near"], "left").join(carried, ["url_key", "_stretch"], "left")
     source = F.coalesce(F.col("_near.record_id"), F.col("_carried.record_id"))
     stored = F.when(F.col("_near").isNotNull(), F.col("_near_headers")).otherwise(F.col("_carried.headers"))
     found = found.withColumns({"response_id": source, "_stored": F.coalesce(stored, F.create_map().cast("map<string,string>"))})
 
+    found = found.unionByName(lost, allowMissingColumns=True)
+
     own, old = F.coalesce("headers", F.create_map().cast("map<string,string>")), F.col("_stored")
     same_tag, same_time = own["etag"] == old["etag"], own["last-modified"] == old["last-modified"]
     bare = own["etag"].isNull() & own["last-modified"].isNull()

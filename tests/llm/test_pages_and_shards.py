@@ -31,6 +31,16 @@ def test_main_text_of_pages_never_seen(spark):
     assert main_text.train(frame.where("false")) is None
 
 
+def test_pages_written_without_blanks_have_text(spark):
+    draw = random.Random(5)
+    sentence = lambda n: "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(n)) + "。"
+    bodies = [[sentence(60), sentence(90)] for _ in range(20)]
+    pages = [f"<body><nav><a href='/'>{sentence(3)}</a></nav><article><p>{a}</p><p>{b}</p></article><footer>{sentence(4)}</footer></body>" for a, b in bodies]
+    frame = spark.createDataFrame([(p,) for p in pages], "html string")
+    texts = {r.html: r.text for r in main_text.with_main_text(frame, main_text.train(frame)).collect()}
+    assert sum(texts[p] == "\n\n".join(b) for p, b in zip(pages, bodies)) >= 18
+
+
 def test_shards_are_even_gapless_and_move_the_fewest_bytes(spark):
     draw = random.Random(2)
     rows = [(k, draw.randint(8, 900), draw.choice([0, 0, 0, 1, 2, 7, None])) for k in range(3000)]
@@ -73,6 +83,14 @@ def test_rows_move_whole_without_a_key(spark, tmp_path):
     assert resharding.reshard_files(docs.where("false"), 2, F.lit(10), str(tmp_path / "empty")).count() == 0
 
 
+def test_columns_named_like_places_do_not_stop_resharding(spark, tmp_path):
+    rows = [(k, "t", -1, -2, -3, k) for k in range(50)]
+    spark.createDataFrame(rows, "doc_id long, text string, shard int, slot int, _row int, _File long").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = resharding.reshard_files(spark.read.parquet(str(tmp_path / "docs")), 2, F.lit(10), str(tmp_path / "new")).collect()
+    assert sorted((r.doc_id, r._row, r._File) for r in found) == [(k, -3, k) for k in range(50)]
+    assert sorted((r.shard, r.slot) for r in found) == [(s, k) for s in (0, 1) for k in range(25)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = dt.datetime(2024, 1, 1)
     a, b = "http://www.Site.example/p/?utm_source=x#top", "https://site.example/p"
@@ -86,8 +104,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (7, None, day, "revisit", 304, {}),
         (8, b, None, "revisit", 304, {}),
     ]
+    rows.append(rows[0])
     captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, http_status int, headers map<string,string>")
-    found = {r.record_id: r for r in revisits.resolve_revisits(captures).collect()}
+    results = revisits.resolve_revisits(captures).collect()
+    found = {r.record_id: r for r in results}
+    assert len(results) == len(found)
     assert {k: (r.response_id, r.status) for k, r in found.items()} == {
         2: (1, "resolved"), 3: (1, "changed"), 5: (1, "resolved"), 6: (None, "orphan"), 7: (None, "orphan"), 8: (None, "orphan"),
     }

@@ -154,8 +154,27 @@ def test_leaks_are_found_despite_edits(spark):
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, item_id int")
     tests = spark.createDataFrame([*enumerate(items), (9, None), (10, ""), (11, items[0])], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.distance for r in decontamination.leaks(docs, tests, block_chars=300).collect()}
-    assert found == {(0, 0): 0, (1, 1): 0, (2, 2): 2}
-    assert [r.doc_id for r in decontamination.without_leaks(docs, tests).orderBy("doc_id").collect()] == [3, 4, 5, 6]
+    assert found == {(0, 0): 0, (0, 11): 0, (1, 1): 0, (2, 2): 2}
+    assert [r.doc_id for r in decontamination.without_leaks(docs, tests, block_chars=300).orderBy("doc_id").collect()] == [3, 4, 5, 6]
+
+
+def test_short_items_leak_only_as_whole_words(spark):
+    tests = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "art of war"), (3, "art of war"), (None, "never named"), (4, " ")], "item_id long, text string")
+    texts = ["Q: who  wrote EMMA? A: Austen", "the art of war.", "a start of war", "part of warning", "who wrote emna?", "never named"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {tuple(r) for r in decontamination.leaks(docs, tests).collect()} == {(0, 1, 0), (1, 2, 0), (1, 3, 0)}
+
+
+def test_leaking_documents_go_by_row_not_by_id(spark):
+    tests = spark.createDataFrame([(1, "who wrote this famous novel")], "item_id long, text string")
+    rows = [(None, "who wrote this famous novel"), (None, "clean"), (7, "say who wrote this famous novel now"), (7, "clean too"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in decontamination.without_leaks(docs, tests).collect()} == {(None, "clean"), (7, "clean too"), (8, None)}
+
+
+def test_columns_named_like_row_numbers_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y")], "doc_id long, text string, _ROW string")
+    assert [tuple(r) for r in near_duplicates.one_per_class(docs).collect()] == [(1, "a b c", "x")]
 
 
 def test_bit_parallel_distance_equals_the_table():
