@@ -8,6 +8,7 @@ holds a large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -60,11 +61,18 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per landed line: a file landed twice holds identical copies of
     each ``(source_file, line_no)``, which count once.
 
-    Copies agree in every column, so a plain ``distinct`` keeps exactly one of
-    each; unlike ``dropDuplicates`` on the two key columns (which picks the
-    other columns with ``first`` and therefore sorts), it runs as a hash
-    aggregation that also drops copies map-side before the shuffle."""
-    return feed.distinct()
+    Only files that have a line number twice can hold copies. They are found
+    exactly by setting one bit per line number, 64 to a row; the lines of all other
+    files pass without being shuffled. The files found are at most all file
+    names, which are few beside the lines, so they are broadcast."""
+    bit = F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
+    blocks = feed.groupBy("source_file", F.shiftright("line_no", 6)).agg(
+        F.bit_count(F.bit_or(bit)).alias("different"), F.count(F.lit(1)).alias("n")
+    )
+    some_copied = F.coalesce(F.col("different"), F.lit(0)) < F.col("n")
+    copied = F.broadcast(blocks.where(some_copied).select(F.col("source_file").alias("_copied")).distinct())
+    is_copied = F.col("source_file").eqNullSafe(F.col("_copied"))
+    return feed.join(copied, is_copied, "left_anti").unionByName(feed.join(copied, is_copied, "left_semi").distinct())
 
 
 def null_safe_differs(a: Column, b: Column) -> Column:
@@ -73,10 +81,13 @@ def null_safe_differs(a: Column, b: Column) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage: a reliable checkpoint into the
-    session's ``spark.checkpoint.dir`` when one is set, else kept in memory
-    and on disk."""
+    """Compute ``df`` once and cut its lineage: written as Parquet, which takes a
+    fraction of a checkpoint's space, below the session's ``spark.checkpoint.dir``
+    when one is set, else kept in memory and on disk."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
