@@ -68,9 +68,10 @@ def mixed_week_files(typed_capacity: DataFrame) -> DataFrame:
 
 
 def with_gate(typed_capacity: DataFrame) -> DataFrame:
-    """Capacity lines with ``passes_gate`` of their file."""
+    """Capacity lines with ``passes_gate`` of their file. The gate has one row per
+    file, so it is broadcast and the lines stay where they are."""
     gate = week_gate(typed_capacity).select("source_file", "passes_gate")
-    return typed_capacity.join(gate, "source_file")
+    return typed_capacity.join(F.broadcast(gate), "source_file")
 
 
 def capacity_line_violations(typed_capacity: DataFrame, today=None) -> DataFrame:
