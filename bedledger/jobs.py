@@ -283,8 +283,8 @@ def _replay_files(spark: SparkSession, root: str, capacity_file=None, rating_fil
     if not everything:
         cap = cap.where(cap.source_file == capacity_file) if capacity_file else cap.where("false")
         rat = rat.where(rat.source_file == rating_file) if rating_file else rat.where("false")
-    cap, rat = replay.materialize(cap), replay.materialize(rat)
-    return cap, rat, replay.replay(w, cap, rat, TODAY, persist=True)
+    result = replay.replay(w, cap, rat, TODAY, persist=True)
+    return result.capacity_lines, result.rating_lines, result
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:

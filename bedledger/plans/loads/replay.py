@@ -24,20 +24,25 @@ Rules, as the loads apply them:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.operators.changes import (
     FILE_ORDER,
+    changes_of,
     classify_files,
     duplicate_lines,
     file_order,
     final_state,
+    first_seen,
     per_file_winners,
+    repeated_new_keys,
     rows_equal,
     superseded_counts,
-    values_struct,
+    with_stored,
+    with_winner,
 )
 from bedledger.operators.relational import materialize
 from bedledger.operators.validation import (
@@ -86,6 +91,8 @@ class ReplayResult:
     persisted: tuple = ()
     beds_touched: DataFrame | None = None
     touched_weeks: DataFrame | None = None
+    capacity_lines: DataFrame | None = None
+    rating_lines: DataFrame | None = None
 
     def release(self) -> None:
         """Drop the intermediates kept in memory for the length of a commit."""
@@ -93,65 +100,38 @@ class ReplayResult:
             df.unpersist()
 
 
-def _tag_files(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(FILE_ORDER, file_order())
-
-
-def _hospital_events(cap: DataFrame, rat: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Hospital lines of both feeds with their reasons; valid ones as events."""
-    cap_checked = cap.withColumn(
-        "reasons", reasons(capacity_hospital_rules() + [rule(~F.col("passes_gate"), "mixed_file")])
-    )
-    rat_checked = rat.withColumn("reasons", reasons(rating_hospital_rules()))
+def _hospital_events(cap: DataFrame, rat: DataFrame, stored: DataFrame) -> DataFrame:
+    """Valid hospital lines of both feeds, each with its own columns, and the stored
+    rows, which have no feed."""
 
     def events(df: DataFrame, feed: str, owned) -> DataFrame:
-        return df.where(F.size("reasons") == 0).select(
+        types = {f.name: f.dataType for f in stored.schema}
+        return df.where(F.size("_hospital_reasons") == 0).select(
             "hospital_pk",
             FILE_ORDER,
-            "source_file",
             "line_no",
             F.lit(feed).alias("_feed"),
-            *[(F.col(c) if c in owned else F.lit(None)).alias(c) for c in HOSPITAL_VALUES],
+            *[(F.col(c) if c in owned else F.lit(None)).cast(types[c]).alias(c) for c in HOSPITAL_VALUES],
         )
 
-    both = events(cap_checked, CAPACITY, CAPACITY_HOSPITAL_COLUMNS).unionByName(
-        events(rat_checked, RATING, RATING_HOSPITAL_COLUMNS)
-    )
-    # Restore the column types lost to the untyped NULL literals.
-    typed = both.select(
-        "hospital_pk",
-        FILE_ORDER,
-        "source_file",
-        "line_no",
-        "_feed",
-        *[F.col(c).cast(cap_checked.schema[c].dataType if c in cap_checked.columns else rat_checked.schema[c].dataType).alias(c) for c in HOSPITAL_VALUES],
-    )
-    return cap_checked, rat_checked, typed
+    both = events(cap, CAPACITY, CAPACITY_HOSPITAL_COLUMNS).unionByName(events(rat, RATING, RATING_HOSPITAL_COLUMNS))
+    columns = ["_feed", *HOSPITAL_VALUES]
+    return with_stored(both, stored.withColumn("_feed", F.lit(None).cast("string")), ["hospital_pk"], columns)
 
 
-def _classify_hospitals(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per (hospital, file): the winner, the row before and after the file and
-    the action, with each feed owning only its columns."""
-    per_file = per_file_winners(events, ["hospital_pk"], HOSPITAL_VALUES, extra_group=["_feed"])
-    before_all = stored.select(
-        "hospital_pk",
-        F.lit(True).alias("_stored"),
-        values_struct(HOSPITAL_VALUES).alias("_stored_row"),
-        values_struct(CAPACITY_ONLY).alias("_stored_cap"),
-        values_struct(RATING_ONLY).alias("_stored_rat"),
-    )
-    j = per_file.join(before_all, "hospital_pk", "left")
+def _classify_hospitals(events: DataFrame) -> DataFrame:
+    """Per (hospital, file): the row before and after the file and the action, with
+    each feed owning only its columns. Stored rows stay among them."""
+    j = with_winner(per_file_winners(events, ["hospital_pk"], HOSPITAL_VALUES, extra_group=["_feed"]), ["hospital_pk"])
     w = Window.partitionBy("hospital_pk").orderBy(FILE_ORDER)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = j.withColumn("_new", ~F.coalesce(F.col("_stored"), F.lit(False)) & (F.row_number().over(w) == 1))
-    j = j.withColumn("_winner", F.when(F.col("_new"), F.col("_first")).otherwise(F.col("_last")))
 
-    def part(feed: str, cols) -> Column:
-        return F.when(F.col("_feed") == feed, F.struct(*[F.col(f"_winner.{c}").alias(c) for c in cols]))
+    def newest_part(feed: str, cols) -> Column:
+        sent = F.coalesce(F.col("_feed") == feed, F.lit(True))
+        part = F.when(sent, F.struct(*[F.col(f"_winner.{c}").alias(c) for c in cols]))
+        return F.last(part, ignorenulls=True).over(upto)
 
-    cap_after = F.coalesce(F.last(part(CAPACITY, CAPACITY_ONLY), ignorenulls=True).over(upto), F.col("_stored_cap"))
-    rat_after = F.coalesce(F.last(part(RATING, RATING_ONLY), ignorenulls=True).over(upto), F.col("_stored_rat"))
-    j = j.withColumn("_cap_after", cap_after).withColumn("_rat_after", rat_after)
+    j = j.withColumn("_cap_after", newest_part(CAPACITY, CAPACITY_ONLY)).withColumn("_rat_after", newest_part(RATING, RATING_ONLY))
     after = F.struct(
         *[
             (
@@ -164,65 +144,48 @@ def _classify_hospitals(events: DataFrame, stored: DataFrame) -> DataFrame:
             for c in HOSPITAL_VALUES
         ]
     )
-    j = j.withColumn("_after", after)
-    j = j.withColumn("_before", F.coalesce(F.lag("_after").over(w), F.col("_stored_row")))
+    j = j.withColumn("_after", after).drop("_winner", "_cap_after", "_rat_after")
+    j = j.withColumn("_before", F.lag("_after").over(w))
     same_cap = rows_equal("_after", "_before", CAPACITY_HOSPITAL_COLUMNS)
     same_rat = rows_equal("_after", "_before", RATING_HOSPITAL_COLUMNS)
     action = (
-        F.when(F.col("_new"), F.lit("insert"))
+        F.when(F.col(FILE_ORDER).isNull(), F.lit(None))
+        .when(F.col("_new"), F.lit("insert"))
         .when(F.when(F.col("_feed") == CAPACITY, same_cap).otherwise(same_rat), F.lit("unchanged"))
         .otherwise(F.lit("update"))
     )
     return j.withColumn("action", action)
 
 
-def _final_hospitals(classified: DataFrame, stored: DataFrame) -> DataFrame:
-    latest = classified.groupBy("hospital_pk").agg(F.max_by("_after", FILE_ORDER).alias("_latest"))
-    merged = stored.select(*HOSPITAL_COLUMNS).join(latest, "hospital_pk", "full_outer")
-    return merged.select(
-        "hospital_pk",
-        *[F.when(F.col("_latest").isNotNull(), F.col(f"_latest.{c}")).otherwise(F.col(c)).alias(c) for c in HOSPITAL_VALUES],
-    )
-
-
-def _with_first_seen(lines: DataFrame, classified: DataFrame, stored: DataFrame, keys, name: str) -> DataFrame:
-    """Adds ``{name}_stored`` (key in the stored table) and ``{name}_first``
-    (arrival order of the first file that inserted or updated the key)."""
-    first = classified.groupBy(*keys).agg(F.min(FILE_ORDER).alias(f"{name}_first"))
-    flags = stored.select(*keys).distinct().withColumn(f"{name}_stored", F.lit(True))
-    out = lines.join(first, list(keys), "left").join(flags, list(keys), "left")
-    return out.withColumn(f"{name}_stored", F.coalesce(F.col(f"{name}_stored"), F.lit(False)))
-
-
-def _exists_before_file(name: str) -> Column:
-    """The key existed before the line's file was applied."""
-    return F.col(f"{name}_stored") | F.coalesce(F.col(f"{name}_first") < F.col(FILE_ORDER), F.lit(False))
-
-
-def _exists_after_file(name: str) -> Column:
-    """The key exists once the line's file has been applied."""
-    return F.col(f"{name}_stored") | F.coalesce(F.col(f"{name}_first") <= F.col(FILE_ORDER), F.lit(False))
-
-
-def _rejects(lines: DataFrame, table: str, exists_before: Column) -> DataFrame:
-    return lines.where(F.size("reasons") > 0).select(
+def _with_unknown(lines: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Lines that the hospitals step set aside, with ``unknown_hospital`` among the
+    reasons of their fact row if no file up to their own brought the hospital."""
+    known = F.col("_first_file").isNull() | (F.col("_first_file") <= F.col(FILE_ORDER))
+    unknown = F.col("hospital_pk").isNotNull() & ~F.coalesce(F.col("_seen") & known, F.lit(False))
+    more = F.array_sort(F.array_append("_fact_reasons", F.lit("unknown_hospital")))
+    joined = lines.join(first_seen(hospitals, ["hospital_pk"]), "hospital_pk", "left")
+    return joined.withColumn("_fact_reasons", F.when(unknown, more).otherwise(F.col("_fact_reasons"))).select(*lines.columns)
+
+
+def _rejects(lines: DataFrame, reasons_column: str, repeated: DataFrame, classified: DataFrame, keys, table: str) -> DataFrame:
+    """Lines with a reason, and repeated lines of new keys as ``duplicate_key``,
+    with the action that each would have had."""
+    columns = [*keys, FILE_ORDER, "source_file", "line_no"]
+    faulty = lines.where(F.size(reasons_column) > 0).select(*columns, F.col(reasons_column).alias("reasons"))
+    valid = lines.where(F.size(reasons_column) == 0).select(*columns)
+    duplicates = duplicate_lines(valid, repeated, keys).select(*columns, F.array(F.lit("duplicate_key")).alias("reasons"))
+    both = faulty.unionByName(duplicates).join(first_seen(classified, keys), list(keys), "left")
+    existed = F.col("_seen") & (F.col("_first_file").isNull() | (F.col("_first_file") < F.col(FILE_ORDER)))
+    return both.select(
         "source_file",
         "line_no",
         F.lit(table).alias("table_name"),
         "hospital_pk",
-        F.when(F.coalesce(exists_before, F.lit(False)), F.lit("update")).otherwise(F.lit("insert")).alias("action"),
+        F.when(existed, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
         "reasons",
     )
 
 
-def _add_duplicates(checked: DataFrame, dups: DataFrame) -> DataFrame:
-    """Marks duplicate lines of new keys with ``duplicate_key``."""
-    marks = dups.select("source_file", "line_no", F.lit(True).alias("_dup"))
-    joined = checked.join(marks, ["source_file", "line_no"], "left")
-    extra = F.when(F.col("_dup"), F.array(F.lit("duplicate_key"))).otherwise(F.array())
-    return joined.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", extra)))).drop("_dup")
-
-
 def replay(
     stored: Warehouse, typed_capacity: DataFrame, typed_rating: DataFrame, today, persist: bool = False
 ) -> ReplayResult:
@@ -242,101 +205,88 @@ def replay(
         kept.append(df)
         return df
 
+    # Every line carries its reasons per target table from here on.
     gated = typed_capacity if "passes_gate" in typed_capacity.columns else with_gate(typed_capacity)
-    cap = keep(_tag_files(gated))
-    rat = keep(_tag_files(typed_rating))
+    mixed = [rule(~F.col("passes_gate"), "mixed_file")]
+    cap = keep(
+        gated.withColumns(
+            {
+                FILE_ORDER: file_order(),
+                "_hospital_reasons": reasons(capacity_hospital_rules() + mixed),
+                "_fact_reasons": reasons(capacity_beds_rules(today) + mixed),
+            }
+        )
+    )
+    rat = keep(
+        typed_rating.withColumns(
+            {
+                FILE_ORDER: file_order(),
+                "_hospital_reasons": reasons(rating_hospital_rules()),
+                "_fact_reasons": reasons(rating_quality_rules(today)),
+            }
+        )
+    )
 
     # Hospitals step of every file.
-    cap_h, rat_h, events = _hospital_events(cap, rat)
-    h_classified = keep(_classify_hospitals(events, stored.hospitals))
-    hospitals = _final_hospitals(h_classified, stored.hospitals)
-    h_dups = duplicate_lines(events, h_classified.where("_new"), ["hospital_pk"])
-
-    # Bed lines: known hospital after the hospitals step of their own file.
-    beds_in = _with_first_seen(cap, h_classified, stored.hospitals, ["hospital_pk"], "_h")
-    unknown = F.col("hospital_pk").isNotNull() & ~_exists_after_file("_h")
-    bed_rules = capacity_beds_rules(today) + [
-        rule(~F.col("passes_gate"), "mixed_file"),
-        rule(unknown, "unknown_hospital"),
-    ]
-    beds_checked = keep(beds_in.withColumn("reasons", reasons(bed_rules)))
-    beds_valid = beds_checked.where(F.size("reasons") == 0)
+    h_classified = keep(_classify_hospitals(_hospital_events(cap, rat, stored.hospitals)))
+
+    # A line that the hospitals step took has its hospital; only the others are looked up.
+    def facts(lines: DataFrame) -> DataFrame:
+        taken = lines.where(F.size("_hospital_reasons") == 0)
+        return taken.unionByName(keep(_with_unknown(lines.where(F.size("_hospital_reasons") > 0), h_classified)))
+
     # Only weeks the batch's lines carry can change, so the rest of the bed
     # history is neither shuffled nor rewritten. The set of weeks is bounded
     # by the calendar, not by the data, so it is broadcast; on a table
     # partitioned by week the semi-join also prunes the scan.
     batch_weeks = F.broadcast(cap.where(F.col("collection_week").isNotNull()).select("collection_week").distinct())
     stored_beds = stored.beds.join(batch_weeks, "collection_week", "left_semi").select(*stored.beds.columns)
-    b_per_file = per_file_winners(beds_valid, BEDS_KEY, MEASURES)
-    b_classified = keep(classify_files(b_per_file, stored_beds, BEDS_KEY, MEASURES))
-    beds_touched = final_state(b_classified, stored_beds, BEDS_KEY, MEASURES)
     untouched = stored.beds.join(batch_weeks, "collection_week", "left_anti").select(*stored.beds.columns)
-    beds = untouched.unionByName(beds_touched)
-    b_dups = duplicate_lines(beds_valid, b_classified, BEDS_KEY)
+
+    def classify(lines: DataFrame, table: DataFrame, keys, cols) -> DataFrame:
+        # One hospital has few lines a week, so they move to their key's task once
+        # instead of being combined first and moved again.
+        events = with_stored(lines.where(F.size("_fact_reasons") == 0), table, keys, cols).repartition(*keys)
+        return keep(classify_files(per_file_winners(events, keys, cols), keys, cols))
+
+    bed_lines = facts(cap)
+    b_classified = classify(bed_lines, stored_beds, BEDS_KEY, MEASURES)
+    beds_touched = final_state(b_classified, BEDS_KEY)
 
     # Rating lines: unrated ones drop out silently.
-    rated = rat.where(F.col("quality_rating").isNotNull() | has_type_error("quality_rating"))
-    q_in = _with_first_seen(rated, h_classified, stored.hospitals, ["hospital_pk"], "_h")
-    q_unknown = F.col("hospital_pk").isNotNull() & ~_exists_after_file("_h")
-    q_checked = keep(
-        q_in.withColumn("reasons", reasons(rating_quality_rules(today) + [rule(q_unknown, "unknown_hospital")]))
-    )
-    q_valid = q_checked.where(F.size("reasons") == 0)
-    q_per_file = per_file_winners(q_valid, QUALITY_KEY, QUALITY_VALUES)
-    q_classified = keep(classify_files(q_per_file, stored.quality, QUALITY_KEY, QUALITY_VALUES))
-    quality = final_state(q_classified, stored.quality, QUALITY_KEY, QUALITY_VALUES)
-    q_dups = duplicate_lines(q_valid, q_classified, QUALITY_KEY)
+    rated = facts(rat.where(F.col("quality_rating").isNotNull() | has_type_error("quality_rating")))
+    q_classified = classify(rated, stored.quality, QUALITY_KEY, QUALITY_VALUES)
 
     # Lines set aside, per target table.
-    h_lines = cap_h.unionByName(rat_h, allowMissingColumns=True)
-    h_lines = _with_first_seen(
-        h_lines.select("hospital_pk", FILE_ORDER, "source_file", "line_no", "reasons"),
-        h_classified,
-        stored.hospitals,
-        ["hospital_pk"],
-        "_h",
-    )
-    h_lines = _add_duplicates(h_lines, h_dups)
-    beds_lines = _with_first_seen(
-        _add_duplicates(beds_checked.drop("_h_first", "_h_stored"), b_dups).select(
-            *BEDS_KEY, FILE_ORDER, "source_file", "line_no", "reasons"
-        ),
-        b_classified,
-        stored_beds,
-        BEDS_KEY,
-        "_b",
-    )
-    q_lines = _with_first_seen(
-        _add_duplicates(q_checked.drop("_h_first", "_h_stored"), q_dups).select(
-            *QUALITY_KEY, FILE_ORDER, "source_file", "line_no", "reasons"
-        ),
-        q_classified,
-        stored.quality,
-        QUALITY_KEY,
-        "_q",
-    )
-    rejects = (
-        _rejects(h_lines, "hospitals", _exists_before_file("_h"))
-        .unionByName(_rejects(beds_lines, "hospital_beds", _exists_before_file("_b")))
-        .unionByName(_rejects(q_lines, "hospital_quality", _exists_before_file("_q")))
-    )
+    columns = ["hospital_pk", FILE_ORDER, "source_file", "line_no", "_hospital_reasons"]
+    parts = [
+        (cap.select(*columns).unionByName(rat.select(*columns)), "_hospital_reasons", h_classified, ("hospital_pk",), "hospitals"),
+        (bed_lines, "_fact_reasons", b_classified, BEDS_KEY, "hospital_beds"),
+        (rated, "_fact_reasons", q_classified, QUALITY_KEY, "hospital_quality"),
+    ]
+    set_aside = [
+        _rejects(lines, column, keep(repeated_new_keys(classified, keys)), classified, keys, table)
+        for lines, column, classified, keys, table in parts
+    ]
 
     files = cap.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"), F.first("passes_gate").alias("passes_gate"), F.min(FILE_ORDER).alias(FILE_ORDER)
     )
     return ReplayResult(
-        hospitals=hospitals,
-        beds=beds,
-        quality=quality,
-        rejects=rejects,
-        hospital_changes=h_classified,
-        bed_changes=b_classified,
-        quality_changes=q_classified,
+        hospitals=final_state(h_classified, ["hospital_pk"], "_after"),
+        beds=untouched.unionByName(beds_touched),
+        quality=final_state(q_classified, QUALITY_KEY),
+        rejects=reduce(DataFrame.unionByName, set_aside),
+        hospital_changes=changes_of(h_classified),
+        bed_changes=changes_of(b_classified),
+        quality_changes=changes_of(q_classified),
         capacity_files=files,
         rating_files=rat.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines")),
         persisted=tuple(kept),
         beds_touched=beds_touched,
         touched_weeks=batch_weeks,
+        capacity_lines=cap,
+        rating_lines=rat,
     )
 
 
