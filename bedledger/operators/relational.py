@@ -75,6 +75,19 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.join(copied, is_copied, "left_anti").unionByName(feed.join(copied, is_copied, "left_semi").distinct())
 
 
+def lines_among(feed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``feed`` whose ``source_file`` and ``line_no`` are those of a row of ``wanted``.
+
+    Every file's wanted line numbers become bitmaps, one of 4 KB for 32,768 numbers.
+    They are small enough to broadcast, so the other lines are not shuffled."""
+    bitmap = F.bitmap_construct_agg(F.col("line_no").bitwiseAND(32767)).alias("_bitmap")
+    sets = wanted.groupBy("source_file", F.shiftright("line_no", 15).alias("_block")).agg(bitmap)
+    byte = F.conv(F.hex(F.expr("substring(_bitmap, CAST((line_no & 32767) >> 3 AS INT) + 1, 1)")), 16, 10).cast("int")
+    is_wanted = F.getbit(byte, F.col("line_no").bitwiseAND(7).cast("int")) == 1
+    blocks = feed.withColumn("_block", F.shiftright("line_no", 15))
+    return blocks.join(F.broadcast(sets), ["source_file", "_block"]).where(is_wanted).select(*feed.columns)
+
+
 def null_safe_differs(a: Column, b: Column) -> Column:
     """True when two values differ, NULL equal to NULL and NULL unequal to a value."""
     return ~a.eqNullSafe(b)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bedledger.operators.changes import FILE_ORDER, file_order
+from bedledger.operators.relational import distinct_lines, lines_among, materialize
 from bedledger.plans.loads.replay import CAPACITY, ReplayResult
 from bedledger.schemas import BEDS_KEY, HOSPITAL_KEY
 from bedledger.sources.feeds import CAPACITY_COLUMNS, RATING_RENAMES, require_columns
@@ -24,8 +25,8 @@ def _as_sent(rejects: DataFrame, landed: DataFrame, columns) -> DataFrame:
     """The rejects with the text fields of their lines; copies of a line that
     landed twice count once."""
     require_columns(landed, (*LINE, *columns), "landed")
-    sent = landed.select(*LINE, *[F.col(c).cast("string").alias(c) for c in columns]).distinct()
-    return rejects.join(sent, list(LINE))
+    sent = distinct_lines(landed.select(*LINE, *[F.col(c).cast("string").alias(c) for c in columns]))
+    return rejects.join(lines_among(sent, rejects), list(LINE))
 
 
 def _with_next_valid_file(rejects: DataFrame, changes: DataFrame, keys) -> DataFrame:
@@ -36,13 +37,16 @@ def _with_next_valid_file(rejects: DataFrame, changes: DataFrame, keys) -> DataF
     per file there, however many lines it sent; a key with a NULL part has no later file."""
     files = (
         rejects.select(*keys, FILE_ORDER, F.lit(False).alias("_valid"))
+        .distinct()
         .unionByName(changes.select(*keys, FILE_ORDER, F.lit(True).alias("_valid")))
+        .repartition(*keys)
         .groupBy(*keys, FILE_ORDER)
-        .agg(F.max("_valid").alias("_valid"))
+        .agg(F.max("_valid").alias("_valid"), F.min("_valid").alias("_all_valid"))
     )
     later = Window.partitionBy(*keys).orderBy(F.col(FILE_ORDER).desc()).rowsBetween(Window.unboundedPreceding, -1)
     next_file = F.last(F.when(F.col("_valid"), F.col(f"{FILE_ORDER}.source_file")), ignorenulls=True).over(later)
-    known = files.dropna(subset=list(keys)).select(*keys, FILE_ORDER, next_file.alias("resolved_by"))
+    known = files.dropna(subset=list(keys)).select(*keys, FILE_ORDER, next_file.alias("resolved_by"), "_all_valid")
+    known = known.where("NOT _all_valid").drop("_all_valid")
     return rejects.join(known, [*keys, FILE_ORDER], "left")
 
 
@@ -51,14 +55,15 @@ def capacity_lines_to_resend(landed: DataFrame, typed: DataFrame, result: Replay
     reasons, the later file that made it good, if any, and the loaded fields as sent.
 
     ``typed`` holds the typed lines that were replayed, ``landed`` their text."""
-    lines = typed.select(*LINE, "collection_week", file_order().alias(FILE_ORDER))
-    rejects = result.rejects.join(lines, list(LINE))
+    set_aside = materialize(result.rejects)
+    lines = lines_among(typed.select(*LINE, "collection_week", file_order().alias(FILE_ORDER)), set_aside)
+    rejects = materialize(set_aside.join(lines, list(LINE)))
     hospitals = _with_next_valid_file(
         rejects.where("table_name = 'hospitals'"), result.hospital_changes.where(F.col("_feed") == CAPACITY), HOSPITAL_KEY
     )
     beds = _with_next_valid_file(rejects.where("table_name = 'hospital_beds'"), result.bed_changes, BEDS_KEY)
     columns = [*LINE, "table_name", "action", "reasons", "resolved_by"]
-    both = hospitals.select(*columns).unionByName(beds.select(*columns))
+    both = materialize(hospitals.select(*columns).unionByName(beds.select(*columns)))
     return _as_sent(both, landed, CAPACITY_COLUMNS).select(*columns, *CAPACITY_COLUMNS)
 
 
@@ -66,9 +71,10 @@ def rating_lines_to_resend(landed: DataFrame, typed: DataFrame, result: ReplayRe
     """Every rating line that ``result`` set aside, per target table: action,
     reasons and the loaded fields as sent. Unrated lines, which a load of ratings
     leaves out without a reason, are not among them."""
-    rejects = result.rejects.join(typed.select(*LINE), list(LINE), "left_semi")
     columns = [*LINE, "table_name", "action", "reasons"]
-    return _as_sent(rejects.select(*columns), landed, RATING_RENAMES).select(*columns, *RATING_RENAMES)
+    files = F.broadcast(typed.select("source_file").distinct())
+    rejects = materialize(result.rejects.join(files, "source_file", "left_semi").join(typed.select(*LINE), list(LINE), "left_semi").select(*columns))
+    return _as_sent(rejects, landed, RATING_RENAMES).select(*columns, *RATING_RENAMES)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

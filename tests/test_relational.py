@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from bedledger.operators.relational import distinct_lines, materialize
+from bedledger.operators.relational import distinct_lines, lines_among, materialize
 
 
 def _lines(spark, n: int, name: str):
@@ -29,3 +29,11 @@ def test_materialized_rows_lie_in_parquet_files(spark):
     kept = materialize(rows)
     assert kept.inputFiles() and all(f.endswith(".parquet") for f in kept.inputFiles())
     assert sorted(kept.collect()) == sorted(rows.collect())
+
+
+def test_wanted_lines_are_found_without_moving_the_others(spark):
+    feed = _lines(spark, 70_000, "a").union(_lines(spark, 50, "b")).withColumn("part", F.spark_partition_id())
+    wanted = [("a", n) for n in (1, 7, 8, 9, 32_767, 32_768, 32_769, 65_536, 70_000, 70_001)] + [("b", 50), ("c", 1)]
+    got = lines_among(feed, spark.createDataFrame(wanted, "source_file string, line_no bigint"))
+    assert sorted((r.source_file, r.line_no) for r in got.collect()) == sorted(set(wanted) - {("a", 70_001), ("c", 1)})
+    assert got.where(F.col("part") != F.spark_partition_id()).count() == 0
