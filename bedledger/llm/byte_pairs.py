@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,9 +162,18 @@ def _encoder(docs: DataFrame, ranks: dict[bytes, int], text: str) -> Encoder:
     )
 
 
-def decoded(ids: pa.ListArray, pieces: dict[int, bytes]) -> pa.Array:
+def token_bytes(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of every token, at the place of its rank."""
+    pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token
+    return pa.array(pieces, pa.binary())
+
+
+def decoded(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
     """The bytes that each list of ids stands for; none for a NULL or empty list."""
-    return pa.array([b"".join(map(pieces.__getitem__, row.as_py() or ())) for row in ids], pa.binary())
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pieces.take(ids.flatten())), b"")
 
 
 def with_token_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str = "token_ids") -> DataFrame:
@@ -177,7 +187,7 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
 
 def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the ids in column ``ids`` stand for; none for NULL or no ids."""
-    pieces = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    pieces = docs.sparkSession.sparkContext.broadcast(token_bytes(ranks))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -193,7 +203,7 @@ def with_round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text"
     Both steps share one Python worker a task, which takes half the memory of
     two columns that follow one another."""
     encoder = docs.sparkSession.sparkContext.broadcast(_encoder(docs, ranks, text))
-    pieces = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    pieces = docs.sparkSession.sparkContext.broadcast(token_bytes(ranks))
 
     def run(texts: list[str | None]) -> pa.Array:
         ids = encoder.value.encode(texts)

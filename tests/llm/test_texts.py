@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -54,6 +55,12 @@ def test_encoding_and_decoding_in_one_step_equals_both_steps(spark, odd_docs, ra
     assert sorted(once.collect()) == sorted(steps.collect())
 
 
+def test_lists_of_ids_decode_without_a_loop_over_their_ids():
+    pieces = byte_pairs.token_bytes({b"a": 0, b"b": 1, b"ab": 3})
+    ids = pa.array([[9], [3, 0], None, [], [1]], pa.list_(pa.int32()))[1:]
+    assert byte_pairs.decoded(ids, pieces).to_pylist() == [b"aba", b"", b"", b"b"]
+
+
 def test_folded_merges_equal_merges_in_python(spark, ranks):
     draw = random.Random(1)
     texts = [f" {w}" for w in words(draw, 60)] + ["é", "\n\n", "a"]
