@@ -69,8 +69,9 @@ def null_tokens(c: Column, tokens: tuple[str, ...]) -> Column:
 def is_sentinel_number(c: Column) -> Column:
     """True where the text is a plain number that equals the suppression
     sentinel exactly. Decided on the text, so a number too large for its type
-    or one that only rounds to the sentinel is not taken for it."""
-    return c.rlike(r"^-0*999999(\.0+)?\z")
+    or one that only rounds to the sentinel is not taken for it. Few texts start
+    with a minus, and only those are matched."""
+    return c.startswith("-") & c.rlike(r"^-0*999999(\.0+)?\z")
 
 
 def capacity_number_text(c: Column) -> Column:
@@ -102,11 +103,9 @@ def parse_date(c: Column) -> Column:
 
 
 def point_part(c: Column, group: int) -> Column:
-    """One number of a ``POINT (x y)`` text as ``decimal(18,6)``."""
-    return F.when(
-        c.rlike(POINT_PATTERN),
-        F.regexp_extract(c, POINT_PATTERN, group).try_cast(MEASURE_TYPE),
-    )
+    """One number of a ``POINT (x y)`` text as ``decimal(18,6)``. Other text gives an
+    empty extract, which is no number."""
+    return F.regexp_extract(c, POINT_PATTERN, group).try_cast(MEASURE_TYPE)
 
 
 def parse_long(c: Column) -> Column:

@@ -73,6 +73,9 @@ CAPACITY_ONLY = tuple(c for c in CAPACITY_HOSPITAL_COLUMNS if c not in SHARED_HO
 RATING_ONLY = tuple(c for c in RATING_HOSPITAL_COLUMNS if c not in SHARED_HOSPITAL_COLUMNS)
 REJECT_COLUMNS = ("source_file", "line_no", "table_name", "hospital_pk", "action", "reasons")
 QUALITY_VALUES = ("quality_rating",)
+#: A hospital with more lines than this, such as a key that stands for many
+#: submitters, has them combined per file before they move to one task.
+CROWDED_LINES = 10_000
 
 
 @dataclass(frozen=True)
@@ -121,7 +124,17 @@ def _hospital_events(cap: DataFrame, rat: DataFrame, stored: DataFrame) -> DataF
 
 def _classify_hospitals(events: DataFrame) -> DataFrame:
     """Per (hospital, file): the row before and after the file and the action, with
-    each feed owning only its columns. Stored rows stay among them."""
+    each feed owning only its columns. Stored rows stay among them.
+
+    Most hospitals have about one line per file, which combining cannot reduce, so
+    their lines move once, to the hospital's task. Crowded hospitals are few enough to
+    be broadcast, and their lines move once per file and then once more."""
+    crowded = F.broadcast(events.groupBy("hospital_pk").count().where(F.col("count") > CROWDED_LINES).select("hospital_pk"))
+    others = events.join(crowded, "hospital_pk", "left_anti").repartition("hospital_pk")
+    return _hospital_files(others).unionByName(_hospital_files(events.join(crowded, "hospital_pk", "left_semi")))
+
+
+def _hospital_files(events: DataFrame) -> DataFrame:
     j = with_winner(per_file_winners(events, ["hospital_pk"], HOSPITAL_VALUES, extra_group=["_feed"]), ["hospital_pk"])
     w = Window.partitionBy("hospital_pk").orderBy(FILE_ORDER)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -205,7 +218,8 @@ def replay(
         kept.append(df)
         return df
 
-    # Every line carries its reasons per target table from here on.
+    # Every line carries its reasons per target table from here on. A hospital's lines
+    # are alike from file to file, so side by side they compress well whenever they move.
     gated = typed_capacity if "passes_gate" in typed_capacity.columns else with_gate(typed_capacity)
     mixed = [rule(~F.col("passes_gate"), "mixed_file")]
     cap = keep(
@@ -215,7 +229,7 @@ def replay(
                 "_hospital_reasons": reasons(capacity_hospital_rules() + mixed),
                 "_fact_reasons": reasons(capacity_beds_rules(today) + mixed),
             }
-        )
+        ).sortWithinPartitions("hospital_pk")
     )
     rat = keep(
         typed_rating.withColumns(

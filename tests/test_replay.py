@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bedledger.plans.loads import changesets
+from bedledger.plans.loads import replay as replays
 from bedledger.plans.loads.replay import capacity_load_summary, rating_load_summary, replay
 from bedledger.sources.feeds import typed_capacity_feed, typed_rating_feed
 from bedledger.sources.tables import Warehouse, read_landed
@@ -129,3 +130,25 @@ def test_applying_a_file_again(spark, sf001):
     assert thrice.beds.exceptAll(state2.beds).count() == 0
     assert thrice.hospitals.exceptAll(state2.hospitals).count() == 0
     assert thrice.bed_changes.where("action <> 'unchanged'").count() == 0
+
+
+def test_crowded_hospitals_are_classified_like_all_others(spark, monkeypatch):
+    values = ", ".join(f"CAST({'name' if c == 'hospital_name' else 'NULL'} AS {'int' if c == 'zip' else 'string'}) AS {c}" for c in replays.HOSPITAL_VALUES)
+    # Hospital a sends three lines in each of two files, b one; c is stored only.
+    lines = [("a", day, line, f"{day} {line}") for day in (1, 2) for line in (1, 2, 3)] + [("b", 1, 4, "b"), ("b", 2, 4, "b"), ("c", None, 0, "c")]
+    events = spark.createDataFrame(lines, "hospital_pk string, day int, line_no long, name string").selectExpr(
+        "hospital_pk",
+        "IF(day IS NULL, NULL, struct(timestamp_seconds(day) AS received_at, string(day) AS source_file)) AS _file",
+        "line_no",
+        "IF(day IS NULL, NULL, 'capacity') AS _feed",
+        *[v for v in values.split(", ")],
+    )
+    monkeypatch.setattr(replays, "CROWDED_LINES", 5)
+    got = replays._classify_hospitals(events).select("hospital_pk", "_file.source_file", "action", "_after.hospital_name", "_n_valid")
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        ("a", "1", "insert", "1 1", 3),
+        ("a", "2", "update", "2 3", 3),
+        ("b", "1", "insert", "b", 1),
+        ("b", "2", "unchanged", "b", 1),
+        ("c", None, None, "c", 1),
+    ]
