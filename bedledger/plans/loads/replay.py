@@ -242,7 +242,9 @@ def replay(
     )
 
     # Hospitals step of every file.
-    h_classified = keep(_classify_hospitals(_hospital_events(cap, rat, stored.hospitals)))
+    # Telling crowded hospitals apart reads the lines three times, which only pays if they are kept.
+    classify_hospitals = _classify_hospitals if persist else _hospital_files
+    h_classified = keep(classify_hospitals(_hospital_events(cap, rat, stored.hospitals)))
 
     # A line that the hospitals step took has its hospital; only the others are looked up.
     def facts(lines: DataFrame) -> DataFrame:
