@@ -409,7 +409,7 @@ def bed_total_revisions(spark: SparkSession, root: str) -> DataFrame:
 def withdraw_capacity_file(spark: SparkSession, root: str, source_file: str = CAPACITY_FILE) -> DataFrame:
     """The bed rows that taking back ``source_file`` removes or restores. The three
     tables without it are written to a new warehouse under the session's warehouse location."""
-    cap, rat = replay.materialize(_capacity(spark, root)), replay.materialize(_rating(spark, root))
+    cap, rat = replay.materialize(withdraw.gated(_capacity(spark, root))), replay.materialize(_rating(spark, root))
     withdrawal = withdraw.withdraw_file(_wh(spark, root), cap, rat, source_file, TODAY)
     store = pipelines.WarehouseStore(spark, _run_folder(spark, "withdraw_capacity_file"))
     withdraw.write_without(store, withdrawal, cap, rat, source_file)
