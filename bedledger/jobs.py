@@ -362,11 +362,12 @@ def merge_split_hospitals(spark: SparkSession, root: str) -> DataFrame:
     tables and the list of old keys are written to a new folder."""
     result, folder = _replay_files(spark, root, everything=True)[2], _run_folder(spark, "merge_split_hospitals")
     merged = merge.merge_split_hospitals(Warehouse(*map(replay.materialize, (result.hospitals, result.beds, result.quality))))
+    beds = replay.materialize(merged.tables.beds)  # written and returned
     pipelines.WarehouseStore(spark, folder).create_tables(
-        Warehouse(merged.tables.hospitals.drop("source_pk"), merged.tables.beds.drop("source_pk"), merged.tables.quality.drop("source_pk"))
+        Warehouse(merged.tables.hospitals.drop("source_pk"), beds.drop("source_pk"), merged.tables.quality.drop("source_pk"))
     )
     merged.keys.write.parquet(table_path(folder, "merged_keys"))
-    return merged.tables.beds.select(*BEDS_KEY, "source_pk", *MEASURES)
+    return beds.select(*BEDS_KEY, "source_pk", *MEASURES)
 
 
 def capacity_load_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 from bedledger import jobs
 from bedledger.plans.loads.merge import merge_split_hospitals
@@ -49,3 +50,13 @@ def test_no_week_is_lost_after_all_files(spark, odd):
     rows = jobs.merge_split_hospitals(spark, odd).collect()
     assert {(r[0], r[1]): (r[2], tuple(r[3:])) for r in rows} == merged(before)
     assert len(rows) == len({(r[0], r[1]) for r in rows})
+
+
+def test_merged_bed_rows_are_computed_once_for_the_warehouse_and_the_result(spark, sf001, monkeypatch):
+    stored = Warehouse.read(spark, sf001)
+    loaded = SimpleNamespace(hospitals=stored.hospitals, beds=stored.beds, quality=stored.quality)
+    monkeypatch.setattr(jobs, "_replay_files", lambda *args, **kwargs: (None, None, loaded))
+    rows = jobs.merge_split_hospitals(spark, sf001)
+    assert rows.count() <= stored.beds.count()
+    # The rows come from one kept table, not from the joins that merged them.
+    assert len({file.rsplit("/", 1)[0] for file in rows.inputFiles()}) == 1
